@@ -11,6 +11,10 @@ import socket
 
 from pyspark.sql import DataFrame
 
+from kestrel.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 
 class FolderTransport:
     def __init__(self, folder: str):
