@@ -1,7 +1,7 @@
 """Session construction and the shared work folder.
 
 Jobs that persist state (stream checkpoints, saved models, stage outputs) keep
-it below the folder named by ``spark.checkpoint.dir``.  On a cluster that
+it below the folder named by ``spark.checkpoint.dir`` (or ``kestrel.work.dir``).  On a cluster that
 setting must name a shared file system; only a local session without it gets a
 private temporary folder.
 """
@@ -38,8 +38,20 @@ def build_session(master: str | None = None, app: str = "kestrel",
     return builder.getOrCreate()
 
 
+WORK_DIR_CONF = "kestrel.work.dir"
+
+
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, models and stage outputs."""
+    """The shared folder for checkpoints, models and stage outputs.
+
+    ``kestrel.work.dir`` (a runtime setting) overrides it, for example to give
+    one run its own fresh state.
+    """
+    override = spark.conf.get(WORK_DIR_CONF, None)
+    if override:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(override.rstrip("/") + "/rdd-checkpoints")
+        return override.rstrip("/")
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
