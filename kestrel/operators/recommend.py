@@ -99,19 +99,25 @@ def top_unseen(users: DataFrame, ranked: DataFrame, rated: DataFrame, k: int,
             .select("user_id", F.col("rank").cast("int"), "item_id", score))
 
 
-def recommend_unseen(model: ALSModel, users: DataFrame, rated: DataFrame, k: int) -> DataFrame:
-    """Best ``k`` predicted items per user that the user has not rated.
+def recommend_unseen(model: ALSModel, users: DataFrame, rated: DataFrame, k: int,
+                     catalogue: DataFrame) -> DataFrame:
+    """Best ``k`` predicted catalogue items per user that the user has not rated.
 
-    The model's own top lists are asked for k plus the user's largest number
-    of rated items, so at least k unrated items survive the exclusion.
+    The model's own top lists are asked for k plus the largest number of
+    items a user has rated plus the number of model items outside the
+    catalogue, so at least k eligible items survive the exclusions.
     """
     users = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
+    items = catalogue.select(F.col("item_id").cast("long")).distinct()
     seen = rated.join(users, "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
     extra = seen.agg(F.max("_r")).first()[0] or 0
-    recs = model.recommendForUserSubset(users, k + int(extra))
-    exploded = recs.select(F.col("user_id").cast("long"), F.posexplode("recommendations").alias("_p", "_rec"))
+    outside = (model.itemFactors.select(F.col("id").cast("long").alias("item_id"))
+               .join(items, "item_id", "left_anti").count())
+    recs = model.recommendForUserSubset(users, k + int(extra) + int(outside))
+    exploded = recs.select(F.col("user_id").cast("long"), F.explode("recommendations").alias("_rec"))
     cands = (exploded.select("user_id", F.col("_rec.item_id").cast("long").alias("item_id"),
                              F.col("_rec.rating").cast("double").alias("score"))
+             .join(bounded_broadcast(items), "item_id", "left_semi")
              .join(rated, ["user_id", "item_id"], "left_anti"))
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
     return (cands.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

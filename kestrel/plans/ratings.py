@@ -246,6 +246,7 @@ def movie_recommendation(spark: SparkSession, root: str, k: int = 50) -> DataFra
     """Top ``k`` unseen movies per requesting user from the tuned ALS model."""
     model, _ = tune_and_save(spark, root)
     users = personal_positive_ratings(spark, root).select("user_id").distinct()
-    recs = recommend.recommend_unseen(model, users, _rated_pairs(spark, root), k)
-    titles = bounded_broadcast(read_table(spark, root, "movies").select("item_id", "title"))
+    movies = read_table(spark, root, "movies")
+    recs = recommend.recommend_unseen(model, users, _rated_pairs(spark, root), k, movies)
+    titles = bounded_broadcast(movies.select("item_id", "title"))
     return recs.join(titles, "item_id").select("user_id", "rank", "item_id", "title", "score")

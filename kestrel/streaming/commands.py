@@ -30,7 +30,8 @@ def command_recommendations_stream(spark: SparkSession, root: str, k: int = 5,
                                    transport=None) -> DataFrame:
     model, _ = rating_jobs.tune_and_save(spark, root)
     rated = rating_jobs._rated_pairs(spark, root).persist()
-    titles = bounded_broadcast(read_table(spark, root, "movies").select("item_id", "title"))
+    movies = read_table(spark, root, "movies").select("item_id", "title").persist()
+    titles = bounded_broadcast(movies)
     out = job_dir(spark, "command_recommendations", table_path(root, "commands"),
                   *[table_path(root, t) for t in ("ratings", "movies", "rating_feed")], k)
     transport = transport or FolderTransport(f"{out}/outbox")
@@ -38,7 +39,7 @@ def command_recommendations_stream(spark: SparkSession, root: str, k: int = 5,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         commands = batch.select("cmd_id", "user_id").persist()
-        recs = recommend.recommend_unseen(model, commands.select("user_id"), rated, k)
+        recs = recommend.recommend_unseen(model, commands.select("user_id"), rated, k, movies)
         answers = (commands.join(recs, "user_id").join(titles, "item_id")
                    .select("cmd_id", "user_id", "rank", "item_id", "title", "score"))
         write_batch(answers, f"{out}/answers", batch_id)
