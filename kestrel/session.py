@@ -88,16 +88,18 @@ def _source_stamp(key: object) -> str:
     return text
 
 
-def job_dir(spark: SparkSession, job: str, *keys: object) -> str:
+def job_dir(spark: SparkSession, job: str, *keys: object, stamp_inputs: bool = True) -> str:
     """A stable folder for one job over given inputs and parameters.
 
-    The folder name hashes the inputs (with their size and modification time
-    when they are local), the parameters and the library code, so a rerun over
-    the same inputs finds its earlier state and any change starts afresh.
+    The folder name hashes the inputs, the parameters and the library code.
+    With ``stamp_inputs`` the size and modification time of local inputs are
+    hashed too, so stored models and stage outputs are rebuilt when their
+    data change.  Streams pass ``stamp_inputs=False``: their landing folder
+    grows, and a rerun must resume from the checkpoint instead of restarting.
     """
     digest = hashlib.sha1(_CODE_STAMP.encode())
     for key in keys:
-        digest.update(_source_stamp(key).encode())
+        digest.update((_source_stamp(key) if stamp_inputs else str(key)).encode())
         digest.update(b"\x00")
     return f"{work_root(spark)}/kestrel/{job}/{digest.hexdigest()[:16]}"
 

@@ -33,7 +33,7 @@ def command_recommendations_stream(spark: SparkSession, root: str, k: int = 5,
     movies = read_table(spark, root, "movies").select("item_id", "title").persist()
     titles = bounded_broadcast(movies)
     out = job_dir(spark, "command_recommendations", table_path(root, "commands"),
-                  *[table_path(root, t) for t in ("ratings", "movies", "rating_feed")], k)
+                  *[table_path(root, t) for t in ("ratings", "movies", "rating_feed")], k, stamp_inputs=False)
     transport = transport or FolderTransport(f"{out}/outbox")
     stream = firing_commands(read_table_stream(spark, root, "commands"))
 

@@ -58,7 +58,7 @@ def score_payloads(spark: SparkSession, root: str, decoded_lines: DataFrame) ->
 
 def stream_image_classification(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "stream_image_classification", table_path(root, "file_lines"),
-                  table_path(root, "images"))
+                  table_path(root, "images"), stamp_inputs=False)
     image_jobs.image_model(spark, root)
     stream = payloads(read_table_stream(spark, root, "file_lines"))
 

@@ -33,7 +33,7 @@ def _point_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_points(spark: SparkSession, root: str) -> str:
     """Stream the point files into ``points/`` and ``quarantine/``; returns the folder."""
-    out = job_dir(spark, "point_parse", table_path(root, "file_lines"))
+    out = job_dir(spark, "point_parse", table_path(root, "file_lines"), stamp_inputs=False)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -96,7 +96,7 @@ def update_centres(spark: SparkSession, points: DataFrame, state: list[tuple[int
 def streaming_kmeans_job(spark: SparkSession, root: str, k: int = 3, half_life: float = 10.0,
                          seed: int = 11) -> str:
     """Run the k-means stream over the landed point files; returns its folder."""
-    out = job_dir(spark, "streaming_kmeans", table_path(root, "file_lines"), k, half_life, seed)
+    out = job_dir(spark, "streaming_kmeans", table_path(root, "file_lines"), k, half_life, seed, stamp_inputs=False)
     decay = 0.5 ** (1.0 / half_life)
 
     def process(batch: DataFrame, batch_id: int) -> None:
