@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.common import bounded_broadcast, cumulative
+
 
 def accuracy(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: share of rows whose prediction equals the label, and the row count."""
@@ -22,7 +24,7 @@ def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str =
     if classes is None:
         return counts
     grid = (classes.select(F.col("c").alias(label))
-            .crossJoin(F.broadcast(classes.select(F.col("c").alias(prediction)))))
+            .crossJoin(bounded_broadcast(classes.select(F.col("c").alias(prediction)))))
     return (grid.join(counts, [label, prediction], "left")
             .select(label, prediction, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
@@ -55,12 +57,12 @@ def _score_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Rank-sum ROC area (ties worth one half) with the class counts.
 
-    Rows are first reduced to one row per distinct score, so the ordered
-    running sum runs over distinct scores, not over all rows.
+    Rows are first reduced to one row per distinct score; the negatives
+    below each score are a distributed running sum over the sorted scores.
     """
     per_score = _score_counts(scored, score, label)
-    below = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+    ranked = cumulative(per_score, [F.col(score).asc()], ["_neg"], inclusive=False)
+    ranked = ranked.withColumn("_neg_below", F.coalesce(F.col("cum__neg"), F.lit(0)))
     totals = ranked.agg(
         F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * 0.5)).alias("_u"),
         F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"))
@@ -76,22 +78,18 @@ def pr_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Dat
 
     One point per distinct score t (predict positive when score >= t), from
     the highest score down, preceded by (0, precision of the first point).
+    The previous point of each point is its running counts minus its own
+    counts, so the curve needs running sums only.
     """
     per_score = _score_counts(scored, score, label)
-    upto = Window.orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    order = Window.orderBy(F.col(score).desc())
+    pts = cumulative(per_score, [F.col(score).desc()], ["_pos", "_neg"])
     total_pos = per_score.agg(F.sum("_pos").alias("_P"))
-    pts = (per_score.withColumn("_tp", F.sum("_pos").over(upto))
-           .withColumn("_fp", F.sum("_neg").over(upto))
-           .crossJoin(F.broadcast(total_pos))
-           .withColumn("_recall", F.col("_tp") / F.col("_P"))
-           .withColumn("_precision", F.col("_tp") / (F.col("_tp") + F.col("_fp"))))
-    pts = (pts.withColumn("_i", F.row_number().over(order))
-           .withColumn("_first_p", F.first("_precision").over(
-               order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-           .withColumn("_prev_r", F.coalesce(F.lag("_recall").over(order), F.lit(0.0)))
-           .withColumn("_prev_p", F.coalesce(F.lag("_precision").over(order), F.col("_first_p"))))
-    area = F.sum((F.col("_recall") - F.col("_prev_r")) * (F.col("_precision") + F.col("_prev_p")) / 2)
+    tp, fp = F.col("cum__pos"), F.col("cum__neg")
+    prev_tp, prev_fp = tp - F.col("_pos"), fp - F.col("_neg")
+    precision = tp / (tp + fp)
+    prev_precision = F.when(prev_tp + prev_fp == 0, precision).otherwise(prev_tp / (prev_tp + prev_fp))
+    pts = pts.crossJoin(F.broadcast(total_pos))
+    area = F.sum((tp - prev_tp) / F.col("_P") * (precision + prev_precision) / 2)
     result = pts.agg(area.alias("_area"), F.max("_P").alias("_P"))
     return result.select(F.when(F.col("_P") > 0, F.col("_area")).cast("double").alias("auc"))
 

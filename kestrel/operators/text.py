@@ -76,10 +76,13 @@ def regroup_tokens(docs: DataFrame, long: DataFrame, keys: list[str]) -> DataFra
 
 def hashed_counts(long: DataFrame, keys: list[str], num_slots: int = NUM_SLOTS,
                   token: str = "token") -> DataFrame:
-    """Term counts per document and hashed slot; colliding tokens add."""
-    return (long.groupBy(*keys, token).agg(F.count(F.lit(1)).alias("_n"))
-            .withColumn("slot", hashed_slot(token, num_slots))
-            .groupBy(*keys, "slot").agg(F.sum("_n").cast("double").alias("count")))
+    """Term counts per document and hashed slot; colliding tokens add.
+
+    The slot is computed per token occurrence so the counts need a single
+    aggregation (combined map-side before the shuffle).
+    """
+    return (long.select(*keys, hashed_slot(token, num_slots).alias("slot"))
+            .groupBy(*keys, "slot").agg(F.count(F.lit(1)).cast("double").alias("count")))
 
 
 def fit_idf(counts: DataFrame, docs: DataFrame, doc_key: list[str]) -> DataFrame:

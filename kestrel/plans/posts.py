@@ -18,6 +18,7 @@ from kestrel.functions.vectors import dot, norm
 from kestrel.operators import hashtags as tags_ops
 from kestrel.operators import naive_bayes
 from kestrel.operators.text import NUM_SLOTS
+from kestrel.plans.reviews import fit_or_load_polarity_model
 from kestrel.session import job_dir, path_exists
 from kestrel.tables import read_table, table_path
 
@@ -55,12 +56,12 @@ def post_tfidf(spark: SparkSession, root: str) -> DataFrame:
     """``post_id, slot, tf, idf, weight`` over raw space-split tokens."""
     docs = _documents(spark, root)
     tokens = docs.select("post_id", F.explode(space_tokens("text")).alias("token"))
-    per_token = tokens.groupBy("post_id", "token").agg(F.count(F.lit(1)).alias("_n"))
-    tf = (per_token.withColumn("slot", hashed_slot("token", NUM_SLOTS))
-          .groupBy("post_id", "slot").agg(F.sum("_n").cast("double").alias("tf")))
+    tf = (tokens.select("post_id", hashed_slot("token", NUM_SLOTS).alias("slot"))
+          .groupBy("post_id", "slot").agg(F.count(F.lit(1)).cast("double").alias("tf")))
     n_docs = docs.agg(F.count(F.lit(1)).alias("_N"))
     idf = (tf.groupBy("slot").agg(F.count(F.lit(1)).alias("_df")).crossJoin(F.broadcast(n_docs))
            .select("slot", F.log((F.col("_N") + 1) / (F.col("_df") + 1)).alias("idf")))
+    # one IDF row per slot: its size is bounded by the number of slots
     return (tf.join(F.broadcast(idf), "slot")
             .select("post_id", "slot", "tf", "idf", (F.col("tf") * F.col("idf")).alias("weight")))
 
@@ -129,7 +130,6 @@ def post_sentence_sentiment(spark: SparkSession, root: str) -> DataFrame:
     into very negative, negative, neutral, positive and very positive.  The
     classes are learned from review polarity, not from sentence labels.
     """
-    from kestrel.plans.reviews import fit_or_load_polarity_model
     model = fit_or_load_polarity_model(spark, root, use_idf=True)
     docs = _documents(spark, root)
     sents = docs.select("post_id", F.posexplode(sentences("text")).alias("sent_pos", "sentence"))

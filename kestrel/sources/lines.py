@@ -70,10 +70,20 @@ def libsvm_vectors(lines: DataFrame, width: int = LIBSVM_WIDTH,
 
 
 def dense_from_sparse(size: int, indices: str = "indices", values: str = "values") -> Column:
-    """A dense array of ``size`` doubles from 0-based indices and values."""
-    lookup = F.map_from_arrays(F.col(indices), F.col(values))
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                       lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)))
+    """A dense array of ``size`` doubles from strictly ascending 0-based indices.
+
+    Each nonzero contributes the run of zeros since the previous index and
+    its value, so the work per row follows the nonzeros, not the width.
+    """
+    idx, vals = F.col(indices), F.col(values)
+    zero = F.lit(0.0)
+
+    def piece(i, k):
+        prev = F.coalesce(F.get(idx, k - 1), F.lit(-1))
+        return F.concat(F.array_repeat(zero, i - prev - 1), F.array(F.get(vals, k)))
+
+    last = F.coalesce(F.array_max(idx), F.lit(-1))
+    return F.concat(F.flatten(F.transform(idx, piece)), F.array_repeat(zero, F.lit(size - 1) - last))
 
 
 POINT = rf"^\[ *({DECIMAL}) *, *({DECIMAL}) *, *({DECIMAL}) *\]$"
