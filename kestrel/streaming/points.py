@@ -14,11 +14,10 @@ and decays to ``n·a``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.vectors import squared_distance
-from kestrel.operators.vectors import nearest_centre
 from kestrel.session import job_dir, path_exists
 from kestrel.sources.lines import point_rows
 from kestrel.streaming.runner import read_batches, run_available, write_batch
@@ -60,30 +59,40 @@ def initial_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
         return []
     chosen = [list(first["features"])]
     while len(chosen) < k:
-        nearest = F.least(*[squared_distance("features", F.array(*[F.lit(float(v)) for v in c]))
-                            for c in chosen]) if len(chosen) > 1 else \
-            squared_distance("features", F.array(*[F.lit(float(v)) for v in chosen[0]]))
+        distances = [squared_distance("features", _literal(c)) for c in chosen]
+        nearest = F.least(*distances) if len(distances) > 1 else distances[0]
         row = points.select("features", nearest.alias("_d"), h.alias("_h")) \
             .orderBy(F.col("_d").desc(), "_h").first()
         chosen.append(list(row["features"]))
     return chosen
 
 
-def update_centres(spark: SparkSession, points: DataFrame, state: list[tuple[int, list[float], float]],
+def _literal(vector: list[float]) -> Column:
+    return F.array(*[F.lit(float(v)) for v in vector])
+
+
+def nearest_of(centres: list[list[float]], features: str = "features") -> Column:
+    """Index of the nearest of a few literal centres (ties to the lower index)."""
+    candidates = [F.struct(squared_distance(features, _literal(c)).alias("d"), F.lit(i).alias("i"))
+                  for i, c in enumerate(centres)]
+    return F.least(*candidates)["i"] if len(candidates) > 1 else F.lit(0)
+
+
+def update_centres(points: DataFrame, state: list[tuple[int, list[float], float]],
                    decay: float) -> list[tuple[int, list[float], float]]:
-    """One decayed mini-batch step; returns the new (cluster, centre, weight) rows."""
+    """One decayed mini-batch step (one aggregation); returns the new
+    (cluster, centre, weight) rows."""
     dim = len(state[0][1])
-    centres = spark.createDataFrame([(c, v) for c, v, _ in state], "cluster int, centre array<double>")
-    assigned = nearest_centre(points, centres)
-    sums = assigned.groupBy("cluster").agg(
+    centres = [c for _, c, _ in state]
+    sums = (points.select(nearest_of(centres).alias("_i"), "features").groupBy("_i").agg(
         F.count(F.lit(1)).alias("m"),
-        F.array(*[F.sum(F.col("features")[i]) for i in range(dim)]).alias("s"))
-    got = {r["cluster"]: (r["m"], list(r["s"])) for r in sums.collect()}
+        F.array(*[F.sum(F.col("features")[i]) for i in range(dim)]).alias("s")))
+    got = {r["_i"]: (r["m"], list(r["s"])) for r in sums.collect()}
     new_state = []
-    for cluster, centre, weight in state:
+    for pos, (cluster, centre, weight) in enumerate(state):
         kept = weight * decay
-        if cluster in got:
-            m, s = got[cluster]
+        if pos in got:
+            m, s = got[pos]
             total = kept + m
             centre = [(c * kept + x) / total for c, x in zip(centre, s)]
             weight = total
@@ -95,40 +104,63 @@ def update_centres(spark: SparkSession, points: DataFrame, state: list[tuple[int
 
 def streaming_kmeans_job(spark: SparkSession, root: str, k: int = 3, half_life: float = 10.0,
                          seed: int = 11) -> str:
-    """Run the k-means stream over the landed point files; returns its folder."""
-    out = job_dir(spark, "streaming_kmeans", table_path(root, "file_lines"), k, half_life, seed, stamp_inputs=False)
+    """Run the k-means stream over the landed point files; returns its folder.
+
+    Within a micro-batch the k centres are carried on the driver from one
+    batch number to the next (they are k x d numbers); each batch number
+    costs one aggregation and one small snapshot write, and the micro-batch's
+    assignments are written in one pass at the end.
+    """
+    out = job_dir(spark, "streaming_kmeans", table_path(root, "file_lines"), k, half_life, seed,
+                  stamp_inputs=False)
     decay = 0.5 ** (1.0 / half_life)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(F.col("reason").isNull()).select("path", "line_no", "batch", "features")
         valid = valid.persist()
         numbers = sorted(r["batch"] for r in valid.select("batch").distinct().collect())
+        state = _state_before(spark, f"{out}/centres", numbers[0]) if numbers else None
+        per_batch = {}
         for number in numbers:
             pts = valid.where(F.col("batch") == number)
-            stored = _stored_centres(spark, f"{out}/centres")
-            state = None
-            if stored is not None:
-                prev = stored.where(F.col("batch") < number)
-                last = prev.agg(F.max("batch")).first()[0]
-                if last is not None:
-                    state = [(r["cluster"], list(r["centre"]), r["weight"])
-                             for r in prev.where(F.col("batch") == last).orderBy("cluster").collect()]
             if state is None:
                 state = [(i, c, 0.0) for i, c in enumerate(initial_centres(pts, k, seed))]
             if not state:
                 continue
-            state = update_centres(spark, pts, state, decay)
-            snapshot = spark.createDataFrame([(number, c, v, w) for c, v, w in state], CENTRES_SCHEMA)
-            snapshot.drop("batch").write.mode("overwrite").parquet(f"{out}/centres/batch={number}")
-            centres = snapshot.select("cluster", "centre")
-            assigned = nearest_centre(pts, centres).select("path", "line_no", "batch", "cluster")
-            assigned.drop("batch").write.mode("overwrite").parquet(f"{out}/assignments/batch={number}")
+            state = update_centres(pts, state, decay)
+            snapshot = spark.createDataFrame([(c, v, w) for c, v, w in state],
+                                             "cluster int, centre array<double>, weight double")
+            snapshot.coalesce(1).write.mode("overwrite").parquet(f"{out}/centres/batch={number}")
+            per_batch[number] = state
+        if per_batch:
+            cluster = F.lit(None).cast("int")
+            for number, rows in per_batch.items():
+                ids = F.array(*[F.lit(c) for c, _, _ in rows])
+                cluster = F.when(F.col("batch") == number,
+                                 F.element_at(ids, nearest_of([v for _, v, _ in rows]) + 1)).otherwise(cluster)
+            assigned = valid.where(F.col("batch").isin(list(per_batch))).select(
+                "path", "line_no", "batch", cluster.alias("cluster"))
+            (assigned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch").parquet(f"{out}/assignments"))
         valid.unpersist()
 
     run_available(_point_stream(spark, root), process, f"{out}/checkpoint")
     return out
 
 
+def _state_before(spark: SparkSession, folder: str, number: int) -> list | None:
+    """The stored centres of the latest batch before ``number``, if any."""
+    stored = _stored_centres(spark, folder)
+    if stored is None:
+        return None
+    prev = stored.where(F.col("batch") < number)
+    last = prev.agg(F.max("batch")).first()[0]
+    if last is None:
+        return None
+    return [(r["cluster"], list(r["centre"]), r["weight"])
+            for r in prev.where(F.col("batch") == last).orderBy("cluster").collect()]
+
+
 def _stored_centres(spark: SparkSession, folder: str) -> DataFrame | None:
     if not path_exists(spark, folder):
         return None
