@@ -36,11 +36,12 @@ def fit_als(train: DataFrame, rank: int, max_iter: int, reg: float, seed: int =
 
 def predict_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
     """Predicted rating for the pairs the model knows (others dropped)."""
-    cast = pairs.withColumn("_u", F.col("user_id").cast("int")).withColumn("_i", F.col("item_id").cast("int"))
-    model = model.setUserCol("_u").setItemCol("_i").setPredictionCol("prediction")
-    out = model.transform(cast).drop("_u", "_i")
-    model.setUserCol("user_id").setItemCol("item_id")
-    return out.withColumn("prediction", F.col("prediction").cast("double"))
+    ints = (pairs.withColumn("user_id", F.col("user_id").cast("int"))
+            .withColumn("item_id", F.col("item_id").cast("int")))
+    out = model.transform(ints)
+    return (out.withColumn("user_id", F.col("user_id").cast("long"))
+            .withColumn("item_id", F.col("item_id").cast("long"))
+            .withColumn("prediction", F.col("prediction").cast("double")))
 
 
 def rmse(predictions: DataFrame) -> DataFrame:
