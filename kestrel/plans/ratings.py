@@ -44,8 +44,25 @@ def feed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def rating_feed_parse(spark: SparkSession, root: str) -> DataFrame:
-    good, _ = feed(spark, root)
-    return good
+    """Typed submissions, written with the quarantined ones and read back."""
+    good, bad = feed(spark, root)
+    out = job_dir(spark, "rating_feed_parse", table_path(root, "rating_feed"))
+    if not path_exists(spark, f"{out}/parsed/_SUCCESS"):
+        bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+        good.write.mode("overwrite").parquet(f"{out}/parsed")
+    return spark.read.parquet(f"{out}/parsed")
+
+
+def ratings_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Raw ratings that failed validation, with the reason."""
+    _, bad = clean(spark, root)
+    return bad
+
+
+def rating_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Submissions that could not be parsed, with the reason."""
+    _, bad = feed(spark, root)
+    return bad
 
 
 def rating_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +74,7 @@ def rating_split_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def personal_positive_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return ops.positive_ratings(rating_feed_parse(spark, root))
+    return ops.positive_ratings(_parsed_feed(spark, root))
 
 
 def training_with_personal_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -65,14 +82,19 @@ def training_with_personal_ratings(spark: SparkSession, root: str) -> DataFrame:
     return ops.training_set(good, personal_positive_ratings(spark, root))
 
 
+def _parsed_feed(spark: SparkSession, root: str) -> DataFrame:
+    good, _ = feed(spark, root)
+    return good
+
+
 def _rated_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs rated in the history (valid or not) or in a well-formed submission."""
     raw = read_table(spark, root, "ratings").select("user_id", "item_id")
-    return raw.unionByName(rating_feed_parse(spark, root).select("user_id", "item_id")).distinct()
+    return raw.unionByName(_parsed_feed(spark, root).select("user_id", "item_id")).distinct()
 
 
 def _requesting_users(spark: SparkSession, root: str) -> DataFrame:
-    return rating_feed_parse(spark, root).select("user_id").distinct()
+    return _parsed_feed(spark, root).select("user_id").distinct()
 
 
 def unrated_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +128,7 @@ def ratings_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the submissions into the stored rating table (a new version)."""
     good, _ = clean(spark, root)
     _, movies = _inputs(spark, root)
-    merged = ops.upsert(good, rating_feed_parse(spark, root), movies)
+    merged = ops.upsert(good, _parsed_feed(spark, root), movies)
     out = job_dir(spark, "ratings_upsert", table_path(root, "ratings"), table_path(root, "movies"),
                   table_path(root, "rating_feed"))
     if not path_exists(spark, f"{out}/table/_SUCCESS"):
