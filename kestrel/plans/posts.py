@@ -16,7 +16,6 @@ from kestrel.functions.hashing import hashed_slot
 from kestrel.functions.text import sentences, space_split, space_tokens
 from kestrel.functions.vectors import dot, norm
 from kestrel.operators import hashtags as tags_ops
-from kestrel.operators import naive_bayes
 from kestrel.operators.text import NUM_SLOTS
 from kestrel.plans.reviews import fit_or_load_polarity_model
 from kestrel.session import job_dir, path_exists
