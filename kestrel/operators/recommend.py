@@ -78,21 +78,33 @@ def ranked_catalogue(items: DataFrame, score: str) -> DataFrame:
     return dense_index(items, [F.col(score).desc(), F.col("item_id").asc()], name="_gpos")
 
 
+POSITION_CHUNK = 4096
+
+
 def top_unseen(users: DataFrame, ranked: DataFrame, rated: DataFrame, k: int,
                score: str = "score") -> DataFrame:
     """Best ``k`` catalogue items per user among those it has not rated.
 
     ``ranked`` has ``item_id, score, _gpos``; ``rated`` the (user_id, item_id)
-    pairs to exclude (only catalogue items matter).
+    pairs to exclude (only catalogue items matter).  Each user's k + r
+    candidate positions are generated in chunks of ``POSITION_CHUNK`` that
+    are spread over tasks first, so a user with a huge rated count does not
+    land in one task; the per-user top-k is then a group-limited window.
     """
     rated = rated.join(bounded_broadcast(ranked.select("item_id")), "item_id", "left_semi").distinct()
     per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
     n_items = ranked.agg(F.count(F.lit(1)).alias("_m"))
-    wanted = (users.select("user_id").distinct().join(per_user, "user_id", "left")
+    needed = (users.select("user_id").distinct().join(per_user, "user_id", "left")
               .crossJoin(F.broadcast(n_items))
-              .select("user_id", F.explode(F.sequence(
-                  F.lit(0), F.least(F.lit(k) + F.coalesce(F.col("_r"), F.lit(0)), F.col("_m")) - 1))
-                  .alias("_gpos")))
+              .select("user_id", F.least(F.lit(k) + F.coalesce(F.col("_r"), F.lit(0)), F.col("_m"))
+                      .alias("_need"))
+              .where(F.col("_need") > 0))
+    chunks = (needed.select("user_id", "_need", F.explode(F.sequence(
+        F.lit(0), F.floor((F.col("_need") - 1) / POSITION_CHUNK).cast("int"))).alias("_chunk"))
+        .repartition("user_id", "_chunk"))
+    wanted = chunks.select("user_id", F.explode(F.sequence(
+        F.col("_chunk") * POSITION_CHUNK,
+        F.least((F.col("_chunk") + 1) * POSITION_CHUNK, F.col("_need")) - 1)).alias("_gpos"))
     candidates = (wanted.join(bounded_broadcast(ranked), "_gpos")
                   .join(rated, ["user_id", "item_id"], "left_anti"))
     order = Window.partitionBy("user_id").orderBy("_gpos")
@@ -104,17 +116,32 @@ def recommend_unseen(model: ALSModel, users: DataFrame, rated: DataFrame, k: int
                      catalogue: DataFrame) -> DataFrame:
     """Best ``k`` predicted catalogue items per user that the user has not rated.
 
-    The model's own top lists are asked for k plus the largest number of
-    items a user has rated plus the number of model items outside the
-    catalogue, so at least k eligible items survive the exclusions.
+    A user who rated r items finds its answer among the model's top
+    k + r + (model items outside the catalogue).  Users are grouped into
+    power-of-two tiers of r, and each tier asks the model for the length its
+    largest member needs, so one heavy user does not lengthen every user's list.
     """
     users = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
     items = catalogue.select(F.col("item_id").cast("long")).distinct()
     seen = rated.join(users, "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
-    extra = seen.agg(F.max("_r")).first()[0] or 0
+    tiered = (users.join(seen, "user_id", "left")
+              .withColumn("_tier", F.ceil(F.log2(F.greatest(F.coalesce(F.col("_r"), F.lit(0)), F.lit(1))))
+                          .cast("int"))
+              .persist())
     outside = (model.itemFactors.select(F.col("id").cast("long").alias("item_id"))
                .join(items, "item_id", "left_anti").count())
-    recs = model.recommendForUserSubset(users, k + int(extra) + int(outside))
+    tiers = sorted(r["_tier"] for r in tiered.select("_tier").distinct().collect())
+    parts = []
+    for tier in tiers:
+        members = tiered.where(F.col("_tier") == tier).select("user_id")
+        parts.append(model.recommendForUserSubset(members, k + (1 << tier) + int(outside)))
+    if not parts:
+        return users.select(F.col("user_id").cast("long"), F.lit(None).cast("int").alias("rank"),
+                            F.lit(None).cast("long").alias("item_id"),
+                            F.lit(None).cast("double").alias("score")).limit(0)
+    recs = parts[0]
+    for part in parts[1:]:
+        recs = recs.unionByName(part)
     exploded = recs.select(F.col("user_id").cast("long"), F.explode("recommendations").alias("_rec"))
     cands = (exploded.select("user_id", F.col("_rec.item_id").cast("long").alias("item_id"),
                              F.col("_rec.rating").cast("double").alias("score"))

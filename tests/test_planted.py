@@ -150,3 +150,18 @@ def _unpartitioned_windows(node) -> list[str]:
     for i in range(children.size()):
         found += _unpartitioned_windows(children.apply(i))
     return found
+
+
+def test_nearest_centre_paths_agree(spark, monkeypatch):
+    from kestrel.operators import vectors as vec_ops
+    rng = np.random.default_rng(5)
+    # Made-up points and centres.
+    pts = spark.createDataFrame([(i, [float(x) for x in rng.normal(0, 5, 3)]) for i in range(200)],
+                                "id long, features array<double>")
+    cents = spark.createDataFrame([(c, [float(x) for x in rng.normal(0, 5, 3)]) for c in range(12)],
+                                  "cluster int, centre array<double>")
+    packed = {r.id: (r.cluster, round(r.sq_distance, 9)) for r in vec_ops.nearest_centre(pts, cents).collect()}
+    monkeypatch.setattr(vec_ops, "MAX_PACKED_CENTRES", 4)
+    searched = {r.id: (r.cluster, round(r.sq_distance, 9))
+                for r in vec_ops.nearest_centre(pts, cents, point_key=["id"]).collect()}
+    assert searched == packed
