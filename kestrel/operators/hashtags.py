@@ -69,13 +69,17 @@ def windows_from_panes(panes: DataFrame, size: int, slide: int) -> DataFrame:
 
 
 def rank_in_windows(counts: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` tags per window (n descending, tag ascending) and the window's tag count."""
-    by_window = Window.partitionBy("window_start")
-    order = by_window.orderBy(F.col("n").desc(), F.col("tag"))
-    return (counts.withColumn("n_tags", F.count(F.lit(1)).over(by_window))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("window_start", "window_end", F.col("rank").cast("int"), "tag", "n",
-                    F.col("n_tags").cast("long")))
+    """Top ``k`` tags per window (n descending, tag ascending) and the window's tag count.
+
+    The rank filter sits directly on a row_number window, so Spark limits
+    each window to k rows before the shuffle; the distinct-tag count is a
+    separate aggregate joined back on the window.
+    """
+    order = Window.partitionBy("window_start").orderBy(F.col("n").desc(), F.col("tag"))
+    top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    n_tags = counts.groupBy("window_start").agg(F.count(F.lit(1)).cast("long").alias("n_tags"))
+    return (top.join(n_tags, "window_start")
+            .select("window_start", "window_end", F.col("rank").cast("int"), "tag", "n", "n_tags"))
 
 
 def top_tags(tags: DataFrame, k: int = 10) -> DataFrame:
