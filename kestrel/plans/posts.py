@@ -146,3 +146,19 @@ def post_sentence_sentiment(spark: SparkSession, root: str) -> DataFrame:
             .select("post_id", F.col("sent_pos").cast("int"), "sentence",
                     p_pos.alias("p_positive"), cls.cast("int").alias("sentiment"))
             .withColumn("sentiment_label", F.element_at(names, F.col("sentiment") + 1)))
+
+
+def post_language_share(spark: SparkSession, root: str, window: str = "10 minutes") -> DataFrame:
+    """Share of posts per declared language in tumbling event-time windows.
+
+    Each post counts once (first delivery); language codes are lower-cased
+    so case variants fold together, and a missing code counts as "unknown".
+    """
+    firsts = tags_ops.first_deliveries(posts(spark, root).select("post_id", "created_at", "received_at", "lang"))
+    lang = F.coalesce(F.lower(F.trim(F.col("lang"))), F.lit("unknown"))
+    counts = (firsts.groupBy(F.window("created_at", window).alias("w"), lang.alias("lang"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    totals = counts.groupBy("w").agg(F.sum("n").alias("_total"))
+    return (counts.join(totals, "w")
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lang", "n",
+                    (F.col("n") / F.col("_total")).alias("share")))
