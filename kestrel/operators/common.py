@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import cut_lineage
+
 # A dictionary-like side is broadcast only up to this many rows; beyond it the
 # join falls back to a shuffle join (with adaptive skew handling).
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -27,7 +29,7 @@ def _ranged(df: DataFrame, order: list, num_partitions: int | None) -> DataFrame
     ranged = (df.repartitionByRange(parts, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_rk_mid", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = cut_lineage(ranged)
     return (ranged.withColumn("_rk_pid", F.shiftright("_rk_mid", 33))
             .withColumn("_rk_pos", F.col("_rk_mid") - F.shiftleft(F.col("_rk_pid"), 33)).drop("_rk_mid"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.vectors import dot
+from kestrel.session import cut_lineage
 
 MAX_PCA_DIMS = 100
 RIDGE = 1e-6
@@ -49,7 +50,7 @@ def fisher_project(data: DataFrame, train_filter: Column, features: str = "pixel
     vec = data.withColumn("_v", array_to_vector(features))
     pca = PCA(k=r, inputCol="_v", outputCol="_p").fit(vec.where(train_filter))
     projected = pca.transform(vec).withColumn("_y", vector_to_array("_p")).drop("_v", "_p")
-    projected = projected.persist()
+    projected = cut_lineage(projected)
     tr = projected.where(train_filter)
     means_rows = (tr.groupBy(label).agg(F.count(F.lit(1)).alias("_n"),
                                        *[F.avg(F.col("_y")[i]).alias(f"m{i}") for i in range(r)])

@@ -126,8 +126,7 @@ def recommend_unseen(model: ALSModel, users: DataFrame, rated: DataFrame, k: int
     seen = rated.join(users, "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
     tiered = (users.join(seen, "user_id", "left")
               .withColumn("_tier", F.ceil(F.log2(F.greatest(F.coalesce(F.col("_r"), F.lit(0)), F.lit(1))))
-                          .cast("int"))
-              .persist())
+                          .cast("int")))
     outside = (model.itemFactors.select(F.col("id").cast("long").alias("item_id"))
                .join(items, "item_id", "left_anti").count())
     tiers = sorted(r["_tier"] for r in tiered.select("_tier").distinct().collect())

@@ -12,7 +12,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 
@@ -65,6 +65,16 @@ def work_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used for intermediates read more than once: a lost executor then costs a
+    re-read, not a recomputation of the whole lineage.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _code_stamp() -> str:
     digest = hashlib.sha1()
     for folder, _, files in sorted(os.walk(_PACKAGE_DIR)):

@@ -50,4 +50,6 @@ def command_recommendations_stream(spark: SparkSession, root: str, k: int = 5,
         commands.unpersist()
 
     run_available(stream, process, f"{out}/checkpoint")
+    rated.unpersist()
+    movies.unpersist()
     return read_batches(spark, f"{out}/answers").drop("batch_id")
