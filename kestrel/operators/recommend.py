@@ -8,6 +8,8 @@ joined to the ranked catalogue by position.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,27 +52,34 @@ def rmse(predictions: DataFrame) -> DataFrame:
 
 
 def grid_search(train: DataFrame, validation: DataFrame, ranks=(8, 12), regs=(0.1, 10.0),
-                iters=(10, 20), seed: int = 42) -> tuple[DataFrame, ALSModel]:
+                iters=(10, 20), seed: int = 42, parallelism: int = 4) -> tuple[DataFrame, ALSModel]:
     """Fit every setting on ``train``; the lowest validation RMSE wins, the
-    first setting (by rank, reg, iters) on ties.  No refit."""
+    first setting (by rank, reg, iters) on ties.  No refit.
+
+    Up to ``parallelism`` settings are fitted at once (separate Spark jobs
+    from driver threads), as Spark ML's own tuning does.
+    """
     spark = train.sparkSession
     train = train.select("user_id", "item_id", "rating").persist()
-    rows, best, best_key = [], None, None
-    for rank in sorted(ranks):
-        for reg in sorted(regs):
-            for it in sorted(iters):
-                model = fit_als(train, rank, it, reg, seed)
-                res = rmse(predict_pairs(model, validation)).first()
-                value = res["rmse"]
-                rows.append((rank, float(reg), it, value, res["n_scored"]))
-                if value is not None and (best_key is None or value < best_key):
-                    best, best_key = model, value
+    settings = [(rank, float(reg), it) for rank in sorted(ranks) for reg in sorted(regs) for it in sorted(iters)]
+
+    def evaluate(setting):
+        rank, reg, it = setting
+        model = fit_als(train, rank, it, reg, seed)
+        res = rmse(predict_pairs(model, validation)).first()
+        return model, res["rmse"], res["n_scored"]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(evaluate, settings))
     train.unpersist()
-    best_row = next((i for i, r in enumerate(rows) if r[3] == best_key), None)
+    scores = [r[1] for r in results]
+    valid = [v for v in scores if v is not None]
+    best_index = scores.index(min(valid)) if valid else None
     report = spark.createDataFrame(
-        [r + (i == best_row,) for i, r in enumerate(rows)],
+        [(rank, reg, it, value, n, i == best_index)
+         for i, ((rank, reg, it), (_, value, n)) in enumerate(zip(settings, results))],
         "rank int, reg double, iters int, rmse double, n_scored bigint, is_best boolean")
-    return report, best
+    return report, (results[best_index][0] if best_index is not None else None)
 
 
 def ranked_catalogue(items: DataFrame, score: str) -> DataFrame:

@@ -233,9 +233,9 @@ def _validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def als_grid_search(spark: SparkSession, root: str) -> DataFrame:
-    report, _ = recommend.grid_search(training_with_personal_ratings(spark, root),
-                                      _validation(spark, root))
-    return report
+    """Validation RMSE of the eight ALS settings, as stored with the tuned model."""
+    _, folder = tune_and_save(spark, root)
+    return spark.read.parquet(f"{folder}/grid")
 
 
 def _model_dir(spark: SparkSession, root: str) -> str:
