@@ -56,3 +56,20 @@ POST_TFIDF_FEATURES_SQL = """WITH tf AS (""" + _POST_TF + """),
 n AS (SELECT count(DISTINCT post_id) AS docs FROM tf),
 idf AS (SELECT slot, ln(((SELECT docs FROM n) + 1) / (count(*) + 1)) AS idf FROM tf GROUP BY slot)
 SELECT post_id, slot::INTEGER AS slot, tf, idf, tf * idf AS weight FROM tf JOIN idf USING (slot)"""
+
+# Per 2 s arrival interval: tf of each post row's cleaned words and
+# tf * ln((rows + 1) / (rows holding the term + 1)) within the interval.
+POST_BATCH_TFIDF_STREAM_SQL = """WITH rows AS (
+  SELECT row_number() OVER () AS rid, post_id, received_at, text,
+         (epoch_us(received_at) // 2000000) * 2000000 AS b FROM posts),
+n AS (SELECT b, count(*) AS n_rows FROM rows GROUP BY b),
+stops AS (SELECT DISTINCT lower(regexp_replace(word, '^\\s+|\\s+$', '', 'g')) AS w FROM stopwords),
+toks AS (SELECT r.rid, r.b, r.post_id, r.received_at, lower(t.tok) AS term
+  FROM rows r, LATERAL (SELECT unnest(string_split(r.text, ' ')) AS tok) t
+  WHERE r.text IS NOT NULL AND regexp_matches(t.tok, '^\\p{L}+$') AND length(t.tok) > 2
+    AND lower(t.tok) NOT IN (SELECT w FROM stops)),
+tf AS (SELECT rid, b, post_id, received_at, term, count(*) AS tf FROM toks GROUP BY ALL),
+df AS (SELECT b, term, count(DISTINCT rid) AS df FROM tf GROUP BY ALL)
+SELECT make_timestamp(tf.b) AS batch_start, tf.post_id, tf.received_at AT TIME ZONE 'UTC' AS received_at,
+  tf.term, tf.tf, tf.tf * ln((n.n_rows + 1) / (df.df + 1)) AS weight
+FROM tf JOIN df USING (b, term) JOIN n USING (b)"""

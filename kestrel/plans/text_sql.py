@@ -151,3 +151,10 @@ DOCUMENT_SENTIMENT_LONGEST_SENTENCE_SQL = """SELECT path, sentiment::INTEGER AS
   FROM (SELECT path, CASE WHEN len(sents) > 0 THEN len(regexp_split_to_array(
           list_sort(list_transform(sents, lambda s, i: {'n': -length(s), 'i': i, 's': s}))[1].s, '\\s+')) % 5
         END AS sentiment FROM (""" + _SENTENCES + "))"
+
+TOKEN_SPLIT_SQL = """SELECT path, line_no, string_split(regexp_replace(line, ' +$', ''), ' ') AS tokens
+  FROM mail_lines"""
+
+SPAM_HAM_UNION_SQL = """SELECT path, line_no, line AS text,
+  CASE WHEN starts_with(path, 'spam/') THEN 1.0 ELSE 0.0 END AS label
+  FROM mail_lines WHERE starts_with(path, 'spam/') OR starts_with(path, 'ham/')"""

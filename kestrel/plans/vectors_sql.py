@@ -53,3 +53,8 @@ IMAGE_SCAN_SQL = """SELECT path,
   image.height AS height, image.width AS width, image.nChannels AS n_channels
   FROM images WHERE image.height > 0 AND image.width > 0
     AND octet_length(image.data) = image.height * image.width * image.nChannels"""
+
+PAYLOAD_DECODE_SQL = """SELECT path, line_no, from_base64(line) AS content FROM file_lines
+  WHERE starts_with(path, 'incoming/') AND length(line) > 0 AND length(line) % 4 = 0
+    AND regexp_full_match(line, '([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?')
+    AND octet_length(from_base64(line)) > 0"""
