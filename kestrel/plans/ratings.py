@@ -87,7 +87,7 @@ def _parsed_feed(spark: SparkSession, root: str) -> DataFrame:
     return good
 
 
-def _rated_pairs(spark: SparkSession, root: str) -> DataFrame:
+def rated_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs rated in the history (valid or not) or in a well-formed submission."""
     raw = read_table(spark, root, "ratings").select("user_id", "item_id")
     return raw.unionByName(_parsed_feed(spark, root).select("user_id", "item_id")).distinct()
@@ -107,7 +107,7 @@ def unrated_candidates(spark: SparkSession, root: str) -> DataFrame:
     users = _requesting_users(spark, root)
     catalogue = bounded_broadcast(movies.select("item_id").distinct())
     return (users.crossJoin(catalogue)
-            .join(_rated_pairs(spark, root), ["user_id", "item_id"], "left_anti"))
+            .join(rated_pairs(spark, root), ["user_id", "item_id"], "left_anti"))
 
 
 def popular_unseen_top_items(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
@@ -119,7 +119,7 @@ def popular_unseen_top_items(spark: SparkSession, root: str, k: int = 50) -> Dat
     items = (movies.select("item_id").distinct().join(likes, "item_id", "left")
              .select("item_id", F.coalesce(F.col("score"), F.lit(0)).cast("long").alias("score")))
     ranked = recommend.ranked_catalogue(items, "score")
-    top = recommend.top_unseen(_requesting_users(spark, root), ranked, _rated_pairs(spark, root), k)
+    top = recommend.top_unseen(_requesting_users(spark, root), ranked, rated_pairs(spark, root), k)
     titles = bounded_broadcast(movies.select("item_id", "title"))
     return top.join(titles, "item_id").select("user_id", "rank", "item_id", "title", "score")
 
@@ -269,6 +269,6 @@ def movie_recommendation(spark: SparkSession, root: str, k: int = 50) -> DataFra
     model, _ = tune_and_save(spark, root)
     users = personal_positive_ratings(spark, root).select("user_id").distinct()
     movies = read_table(spark, root, "movies")
-    recs = recommend.recommend_unseen(model, users, _rated_pairs(spark, root), k, movies)
+    recs = recommend.recommend_unseen(model, users, rated_pairs(spark, root), k, movies)
     titles = bounded_broadcast(movies.select("item_id", "title"))
     return recs.join(titles, "item_id").select("user_id", "rank", "item_id", "title", "score")

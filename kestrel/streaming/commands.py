@@ -29,7 +29,7 @@ def firing_commands(commands: DataFrame) -> DataFrame:
 def command_recommendations_stream(spark: SparkSession, root: str, k: int = 5,
                                    transport=None) -> DataFrame:
     model, _ = rating_jobs.tune_and_save(spark, root)
-    rated = rating_jobs._rated_pairs(spark, root).persist()
+    rated = rating_jobs.rated_pairs(spark, root).persist()
     movies = read_table(spark, root, "movies").select("item_id", "title").persist()
     titles = bounded_broadcast(movies)
     out = job_dir(spark, "command_recommendations", table_path(root, "commands"),
