@@ -7,12 +7,12 @@ are one aggregation.  Arrays are rebuilt only where a job returns them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.hashing import hashed_slot
 from kestrel.functions.text import is_letters, space_split, trim_ws
-from kestrel.operators.common import bounded_broadcast
+from kestrel.operators.common import bounded_broadcast, dense_index
 
 NUM_SLOTS = 1 << 20
 
@@ -127,11 +127,6 @@ def term_frequencies(long: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def rank_labels(labels: DataFrame, col: str = "label_name") -> DataFrame:
-    """Distinct labels numbered 0, 1, ... in binary string order (as doubles).
-
-    The label set is a dictionary of classes, so ranking it in one partition
-    is bounded.
-    """
+    """Distinct labels numbered 0, 1, ... in binary string order (as doubles)."""
     distinct = labels.select(col).where(F.col(col).isNotNull()).distinct()
-    return distinct.select(col, (F.row_number().over(Window.orderBy(col)) - 1)
-                           .cast("double").alias("label"))
+    return dense_index(distinct, [col], name="_i").select(col, F.col("_i").cast("double").alias("label"))
