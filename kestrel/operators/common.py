@@ -23,10 +23,12 @@ def _ranged(df: DataFrame, order: list, num_partitions: int | None) -> DataFrame
     """Range-partition and sort ``df``; add ``_rk_pid`` (partition) and ``_rk_pos``
     (position inside it).  The result is checkpointed so both stay fixed when
     it is read more than once."""
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(parts, *order_cols)
+    # Without an explicit count adaptive execution may merge adjacent range
+    # partitions, which keeps the order and avoids many tiny partitions.
+    ranged = (df.repartitionByRange(*order_cols) if num_partitions is None
+              else df.repartitionByRange(num_partitions, *order_cols))
+    ranged = (ranged
               .sortWithinPartitions(*order_cols)
               .withColumn("_rk_mid", F.monotonically_increasing_id()))
     ranged = cut_lineage(ranged)
