@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.host_quality import assess_documents
+from kestrel.llm.language_id import identify_languages
+from kestrel.llm.license_scan import find_licenses
 from kestrel.llm.ngram_join import ngram_classes
 from kestrel.llm.repeated_spans import drop_repeated_spans
 from kestrel.llm.source_mix import draw_copies
 from kestrel.llm.token_codec import decode_ids, encode_texts
+from kestrel.llm.vector_links import vector_classes
+from kestrel.llm.web_archive import read_archive, write_archive
+from kestrel.session import work_root
 from kestrel.tables import read_table
 
 
@@ -50,3 +56,25 @@ def source_mix_shares(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes from every document, beside its source's size and target."""
     return draw_copies(read_table(spark, root, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices found in the documents."""
+    return find_licenses(read_table(spark, root, "documents"))
+
+
+def embedding_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Links and class of every embedding."""
+    return vector_classes(read_table(spark, root, "embeddings"))
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to a new web archive in the shared work folder and list its records."""
+    folder = f"{work_root(spark)}/page-archive-{uuid.uuid4().hex}"
+    write_archive(read_table(spark, root, "pages"), folder)
+    return read_archive(spark, folder)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document."""
+    return identify_languages(read_table(spark, root, "documents"))
