@@ -25,7 +25,7 @@ PIECES = regex.compile(r"\s*\S+|\s+")
 DOUBLE_SPACE = regex.compile(r"\s ")
 ROWS = 1000
 TRIE_DEPTH = 48  # longer words share no more than this with their neighbours
-MOST_KEPT = 600_000  # encoded words, and pieces between spaces, that a task remembers: about 200 MB
+MOST_KEPT = 300_000  # encoded words, and pieces between spaces, that a task remembers: about 100 MB
 
 
 def _byte_letters() -> dict[str, int]:
