@@ -39,7 +39,7 @@ def space_tokens(col: Column | str) -> Column:
 
 def is_letters(col: Column | str) -> Column:
     """Every character is a Unicode letter (and there is at least one)."""
-    return _c(col).rlike(r"^\p{L}+$")
+    return _c(col).rlike(r"^\p{L}+\z")
 
 
 def path_part(col: Column | str, index: int) -> Column:

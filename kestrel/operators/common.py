@@ -1,4 +1,4 @@
-"""Join helpers and global numbering that avoid single-task plans."""
+"""Global numbering and running values that avoid single-task plans."""
 
 from __future__ import annotations
 
@@ -7,18 +7,6 @@ from pyspark.sql import functions as F
 
 from kestrel.session import cut_lineage
 
-# A dictionary-like side is broadcast only up to this many rows; beyond it the
-# join falls back to a shuffle join (with adaptive skew handling).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows``."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def _ranged(df: DataFrame, order: list, num_partitions: int | None) -> DataFrame:
     """Range-partition and sort ``df``; add ``_rk_pid`` (partition) and ``_rk_pos``
     (position inside it).  The result is checkpointed so both stay fixed when

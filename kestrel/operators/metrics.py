@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.common import bounded_broadcast, cumulative
+from kestrel.operators.common import cumulative
 
 
 def accuracy(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -24,7 +24,7 @@ def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str =
     if classes is None:
         return counts
     grid = (classes.select(F.col("c").alias(label))
-            .crossJoin(bounded_broadcast(classes.select(F.col("c").alias(prediction)))))
+            .crossJoin(classes.select(F.col("c").alias(prediction))))
     return (grid.join(counts, [label, prediction], "left")
             .select(label, prediction, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
@@ -89,7 +89,7 @@ def pr_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Dat
     precision = tp / (tp + fp)
     prev_precision = F.when(prev_tp + prev_fp == 0, precision).otherwise(prev_tp / (prev_tp + prev_fp))
     pts = pts.crossJoin(F.broadcast(total_pos))
-    area = F.sum((tp - prev_tp) / F.col("_P") * (precision + prev_precision) / 2)
+    area = F.sum(F.try_divide(tp - prev_tp, F.col("_P")) * (precision + prev_precision) / 2)
     result = pts.agg(area.alias("_area"), F.max("_P").alias("_P"))
     return result.select(F.when(F.col("_P") > 0, F.col("_area")).cast("double").alias("auc"))
 

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.common import bounded_broadcast
 from kestrel.sources.ratings import is_half_star
 
 
@@ -53,7 +52,7 @@ def upsert(base: DataFrame, parsed_feed: DataFrame, movies: DataFrame) -> DataFr
     several for one pair the greatest ts, then the highest submission id wins.
     Applying the same feed again changes nothing.
     """
-    known = bounded_broadcast(movies.select("item_id").distinct())
+    known = movies.select("item_id").distinct()
     updates = (parsed_feed.where(is_half_star(F.col("rating")) & F.col("ts").isNotNull())
                .join(known, "item_id", "left_semi"))
     latest = (updates.groupBy("user_id", "item_id")
@@ -73,7 +72,7 @@ def upsert(base: DataFrame, parsed_feed: DataFrame, movies: DataFrame) -> DataFr
 
 def json_export(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One JSON object of string fields per rating with a rating and a ts."""
-    titles = bounded_broadcast(movies.select("item_id", "title"))
+    titles = movies.select("item_id", "title")
     rows = ratings.where(F.col("rating").isNotNull() & F.col("ts").isNotNull()).join(
         titles, "item_id", "left")
     payload = F.struct(F.col("user_id").cast("string").alias("UserId"),
@@ -101,7 +100,7 @@ def star_class_scores(clean: DataFrame) -> DataFrame:
     """Each rating's star class (rounded half up) and its movie's rounded mean."""
     means = item_means(clean)
     label = F.floor(F.col("rating") + 0.5).cast("int")
-    return (clean.join(bounded_broadcast(means), "item_id")
+    return (clean.join(means, "item_id")
             .select("user_id", "item_id", "rating", label.alias("label"),
                     round_half_up_mean(F.col("_sum"), F.col("_cnt")).alias("prediction"),
                     F.col("item_mean")))

@@ -14,7 +14,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.common import bounded_broadcast, dense_index
+from kestrel.operators.common import dense_index
 
 INT_MAX = 2 ** 31 - 1
 
@@ -38,8 +38,8 @@ def fit_als(train: DataFrame, rank: int, max_iter: int, reg: float, seed: int =
 
 def predict_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
     """Predicted rating for the pairs the model knows (others dropped)."""
-    ints = (pairs.withColumn("user_id", F.col("user_id").cast("int"))
-            .withColumn("item_id", F.col("item_id").cast("int")))
+    ints = (pairs.withColumn("user_id", F.col("user_id").try_cast("int"))
+            .withColumn("item_id", F.col("item_id").try_cast("int")).where("user_id is not null and item_id is not null"))
     out = model.transform(ints)
     return (out.withColumn("user_id", F.col("user_id").cast("long"))
             .withColumn("item_id", F.col("item_id").cast("long"))
@@ -100,7 +100,7 @@ def top_unseen(users: DataFrame, ranked: DataFrame, rated: DataFrame, k: int,
     are spread over tasks first, so a user with a huge rated count does not
     land in one task; the per-user top-k is then a group-limited window.
     """
-    rated = rated.join(bounded_broadcast(ranked.select("item_id")), "item_id", "left_semi").distinct()
+    rated = rated.join(ranked.select("item_id"), "item_id", "left_semi").distinct()
     per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
     n_items = ranked.agg(F.count(F.lit(1)).alias("_m"))
     needed = (users.select("user_id").distinct().join(per_user, "user_id", "left")
@@ -114,7 +114,7 @@ def top_unseen(users: DataFrame, ranked: DataFrame, rated: DataFrame, k: int,
     wanted = chunks.select("user_id", F.explode(F.sequence(
         F.col("_chunk") * POSITION_CHUNK,
         F.least((F.col("_chunk") + 1) * POSITION_CHUNK, F.col("_need")) - 1)).alias("_gpos"))
-    candidates = (wanted.join(bounded_broadcast(ranked), "_gpos")
+    candidates = (wanted.join(ranked, "_gpos")
                   .join(rated, ["user_id", "item_id"], "left_anti"))
     order = Window.partitionBy("user_id").orderBy("_gpos")
     return (candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -130,7 +130,7 @@ def recommend_unseen(model: ALSModel, users: DataFrame, rated: DataFrame, k: int
     power-of-two tiers of r, and each tier asks the model for the length its
     largest member needs, so one heavy user does not lengthen every user's list.
     """
-    users = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
+    users = users.select(F.col("user_id").try_cast("int").alias("user_id")).where("user_id is not null").distinct()
     items = catalogue.select(F.col("item_id").cast("long")).distinct()
     seen = rated.join(users, "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
     tiered = (users.join(seen, "user_id", "left")
@@ -153,7 +153,7 @@ def recommend_unseen(model: ALSModel, users: DataFrame, rated: DataFrame, k: int
     exploded = recs.select(F.col("user_id").cast("long"), F.explode("recommendations").alias("_rec"))
     cands = (exploded.select("user_id", F.col("_rec.item_id").cast("long").alias("item_id"),
                              F.col("_rec.rating").cast("double").alias("score"))
-             .join(bounded_broadcast(items), "item_id", "left_semi")
+             .join(items, "item_id", "left_semi")
              .join(rated, ["user_id", "item_id"], "left_anti"))
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
     return (cands.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.hashing import hashed_slot
 from kestrel.functions.text import is_letters, space_split, trim_ws
-from kestrel.operators.common import bounded_broadcast, dense_index
+from kestrel.operators.common import dense_index
 
 NUM_SLOTS = 1 << 20
 
@@ -42,13 +42,13 @@ def filter_tokens_long(tokens: DataFrame, stops: DataFrame) -> DataFrame:
     then lower-case them."""
     candidates = tokens.where(is_letters("token") & (F.length("token") > 2))
     candidates = candidates.withColumn("token", F.lower("token"))
-    stops = bounded_broadcast(stops.select(F.col("word").alias("token")))
+    stops = stops.select(F.col("word").alias("token"))
     return candidates.join(stops, "token", "left_anti")
 
 
 def lemmatize_long(tokens: DataFrame, lemmas: DataFrame) -> DataFrame:
     """Replace tokens equal to a lemma-table form by the lemma."""
-    table = bounded_broadcast(lemma_table(lemmas).withColumnRenamed("form", "token"))
+    table = lemma_table(lemmas).withColumnRenamed("form", "token")
     return (tokens.join(table, "token", "left")
             .withColumn("token", F.coalesce(F.col("lemma"), F.col("token")))
             .drop("lemma"))

@@ -85,9 +85,8 @@ def fit_or_load_word_vectors(spark: SparkSession, root: str, min_count: int = 5,
     folder = job_dir(spark, "word_vectors", table_path(root, "posts"), min_count, size, seed)
     if path_exists(spark, f"{folder}/model/metadata/_SUCCESS"):
         return Word2VecModel.load(f"{folder}/model")
-    parts = max(1, min(8, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     w2v = Word2Vec(vectorSize=size, minCount=min_count, inputCol="words", seed=seed,
-                   numPartitions=parts, maxIter=1, maxSentenceLength=1000)
+                   numPartitions=spark.sparkContext.defaultParallelism, maxIter=1, maxSentenceLength=1000)
     model = w2v.fit(_word_corpus(spark, root))
     model.write().overwrite().save(f"{folder}/model")
     model.getVectors().select("word", vector_to_array("vector").alias("vector")).write.mode(

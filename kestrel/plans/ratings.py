@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import metrics, ratings as ops
 from kestrel.operators import recommend
-from kestrel.operators.common import bounded_broadcast
 from kestrel.session import job_dir, path_exists
 from kestrel.sources.ratings import clean_ratings, parse_rating_feed
 from kestrel.tables import read_table, table_path
@@ -105,7 +104,7 @@ def unrated_candidates(spark: SparkSession, root: str) -> DataFrame:
     """
     _, movies = _inputs(spark, root)
     users = _requesting_users(spark, root)
-    catalogue = bounded_broadcast(movies.select("item_id").distinct())
+    catalogue = movies.select("item_id").distinct()
     return (users.crossJoin(catalogue)
             .join(rated_pairs(spark, root), ["user_id", "item_id"], "left_anti"))
 
@@ -120,7 +119,7 @@ def popular_unseen_top_items(spark: SparkSession, root: str, k: int = 50) -> Dat
              .select("item_id", F.coalesce(F.col("score"), F.lit(0)).cast("long").alias("score")))
     ranked = recommend.ranked_catalogue(items, "score")
     top = recommend.top_unseen(_requesting_users(spark, root), ranked, rated_pairs(spark, root), k)
-    titles = bounded_broadcast(movies.select("item_id", "title"))
+    titles = movies.select("item_id", "title")
     return top.join(titles, "item_id").select("user_id", "rank", "item_id", "title", "score")
 
 
@@ -157,7 +156,7 @@ def rating_error_item_mean(spark: SparkSession, root: str) -> DataFrame:
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test").select("user_id", "item_id", "rating")
     means = ops.item_means(train).select("item_id", F.col("item_mean").alias("prediction"))
-    predicted = test.join(bounded_broadcast(means), "item_id").select("user_id", "item_id", "prediction")
+    predicted = test.join(means, "item_id").select("user_id", "item_id", "prediction")
     scored = test.join(predicted, ["user_id", "item_id"])
     return metrics.squared_error(scored, total=test).select("mse", "rmse", "n_scored", "n_total")
 
@@ -270,5 +269,5 @@ def movie_recommendation(spark: SparkSession, root: str, k: int = 50) -> DataFra
     users = personal_positive_ratings(spark, root).select("user_id").distinct()
     movies = read_table(spark, root, "movies")
     recs = recommend.recommend_unseen(model, users, rated_pairs(spark, root), k, movies)
-    titles = bounded_broadcast(movies.select("item_id", "title"))
+    titles = movies.select("item_id", "title")
     return recs.join(titles, "item_id").select("user_id", "rank", "item_id", "title", "score")

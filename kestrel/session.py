@@ -89,27 +89,36 @@ def _code_stamp() -> str:
 _CODE_STAMP = _code_stamp()
 
 
-def _source_stamp(key: object) -> str:
+# Streams keep their state across library versions; raise this when its layout changes.
+STREAM_STATE_VERSION = "2"
+
+
+def _source_stamp(spark: SparkSession, key: object, folders: bool) -> str:
+    """``key``, and for an existing path the size and time of its files; of a folder's only with ``folders``."""
     text = str(key)
-    local = text[len("file:"):] if text.startswith("file:") else text
-    if os.path.exists(local):
-        stat = os.stat(local)
-        return f"{text}@{stat.st_size}:{int(stat.st_mtime)}"
-    return text
+    if "/" not in text:
+        return text
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(text)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path) or (fs.getFileStatus(path).isDirectory() and not folders):
+        return text
+    files = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path))
+    return f"{text}@{files}"
 
 
 def job_dir(spark: SparkSession, job: str, *keys: object, stamp_inputs: bool = True) -> str:
     """A stable folder for one job over given inputs and parameters.
 
-    The folder name hashes the inputs, the parameters and the library code.
-    With ``stamp_inputs`` the size and modification time of local inputs are
-    hashed too, so stored models and stage outputs are rebuilt when their
-    data change.  Streams pass ``stamp_inputs=False``: their landing folder
-    grows, and a rerun must resume from the checkpoint instead of restarting.
+    The folder name hashes the inputs with the size and time of their files,
+    the parameters and the library code, so stored models and stage outputs are
+    rebuilt when any of them changes.  Streams pass ``stamp_inputs=False``: new
+    files join a landing folder, and a rerun resumes from the checkpoint, also
+    after the code has changed.  A table that is a single file can only be
+    replaced; its stream then starts anew.
     """
-    digest = hashlib.sha1(_CODE_STAMP.encode())
+    digest = hashlib.sha1((_CODE_STAMP if stamp_inputs else STREAM_STATE_VERSION).encode())
     for key in keys:
-        digest.update((_source_stamp(key) if stamp_inputs else str(key)).encode())
+        digest.update(_source_stamp(spark, key, stamp_inputs).encode())
         digest.update(b"\x00")
     return f"{work_root(spark)}/kestrel/{job}/{digest.hexdigest()[:16]}"
 

@@ -7,6 +7,8 @@ run unchanged on either.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -34,7 +36,7 @@ def read_ratings_text(spark: SparkSession, path: str, sep: str = "::") -> tuple[
     not parse (with a reason); ``ts`` is null when the line has none.
     """
     lines = spark.read.text(path).select(F.col("value").alias("line"))
-    parts = F.split(F.col("line"), sep.replace("|", "\\\\|").replace(".", "\\\\."), -1)
+    parts = F.split(F.col("line"), re.escape(sep), -1)
     typed = lines.select(
         "line",
         F.get(parts, 0).try_cast("bigint").alias("user_id"),

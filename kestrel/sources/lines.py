@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 
 # Standard base64 with '=' padding only at the end.
-BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 LIBSVM_WIDTH = 692
 
@@ -32,7 +32,7 @@ def dense_vectors(lines: DataFrame, width: int = 8, prefix: str = "vectors/dense
     ``role`` is the word after ``dense-`` in the file name (corpus or query).
     """
     pieces = F.split(F.trim(F.col("line")), " ", -1)
-    valid = (F.size(pieces) == width) & F.forall(pieces, lambda p: p.rlike(f"^{DECIMAL}$"))
+    valid = (F.size(pieces) == width) & F.forall(pieces, lambda p: p.rlike(rf"^{DECIMAL}\z"))
     role = F.regexp_extract(F.element_at(F.split("path", "/"), -1), r"^dense-([a-z]+)-", 1)
     return (_under(lines, prefix).where(valid)
             .select("path", "line_no", role.alias("role"), _numbers(pieces).alias("features")))
@@ -40,7 +40,7 @@ def dense_vectors(lines: DataFrame, width: int = 8, prefix: str = "vectors/dense
 
 def labeled_vectors(lines: DataFrame, width: int = 3, prefix: str = "vectors/labeled-") -> DataFrame:
     """``path, line_no, label, features`` from ``label, v1 v2 v3`` lines."""
-    pattern = f"^({DECIMAL}), *({DECIMAL}(?: {DECIMAL}){{{width - 1}}})$"
+    pattern = rf"^({DECIMAL}), *({DECIMAL}(?: {DECIMAL}){{{width - 1}}})\z"
     label = F.regexp_extract("line", pattern, 1)
     body = F.regexp_extract("line", pattern, 2)
     return (_under(lines, prefix).where(F.col("line").rlike(pattern))
@@ -55,7 +55,7 @@ def libsvm_vectors(lines: DataFrame, width: int = LIBSVM_WIDTH,
     Indices are 1-based in the file, strictly ascending and at most ``width``;
     the output indices are 0-based.
     """
-    pattern = f"^({DECIMAL})((?: [0-9]+:{DECIMAL})*)$"
+    pattern = rf"^({DECIMAL})((?: [0-9]+:{DECIMAL})*)\z"
     pairs = F.filter(F.split(F.regexp_extract("line", pattern, 2), " ", -1), lambda p: p != "")
     idx = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int"))
     vals = F.transform(pairs, lambda p: F.substring_index(p, ":", -1).cast("double"))
@@ -86,7 +86,7 @@ def dense_from_sparse(size: int, indices: str = "indices", values: str = "values
     return F.concat(F.flatten(F.transform(idx, piece)), F.array_repeat(zero, F.lit(size - 1) - last))
 
 
-POINT = rf"^\[ *({DECIMAL}) *, *({DECIMAL}) *, *({DECIMAL}) *\]$"
+POINT = rf"^\[ *({DECIMAL}) *, *({DECIMAL}) *, *({DECIMAL}) *\]\z"
 
 
 def point_rows(lines: DataFrame, prefix: str = "points/") -> DataFrame:

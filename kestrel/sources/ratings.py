@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import trim_ws
-from kestrel.operators.common import bounded_broadcast
 
 HALF_STAR_MIN = 0.5
 HALF_STAR_MAX = 5.0
@@ -30,7 +29,7 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame) -> tuple[DataFrame,
     Valid: rating and ts present, rating a multiple of 0.5 in [0.5, 5], and
     the item in the catalogue.
     """
-    known = bounded_broadcast(catalogue_items(movies).withColumn("_known", F.lit(True)))
+    known = catalogue_items(movies).withColumn("_known", F.lit(True))
     flagged = ratings.join(known, "item_id", "left")
     reason = (F.when(F.col("rating").isNull(), "null rating")
               .when(F.col("ts").isNull(), "null ts")
@@ -56,8 +55,8 @@ def clean_ratings(ratings: DataFrame, movies: DataFrame) -> tuple[DataFrame, Dat
     return latest_per_pair(valid), quarantine
 
 
-_INTEGER = r"^[0-9]+$"
-_DECIMAL = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_INTEGER = r"^[0-9]+\z"
+_DECIMAL = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def parse_rating_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import recommend
-from kestrel.operators.common import bounded_broadcast
 from kestrel.plans import ratings as rating_jobs
 from kestrel.session import job_dir
 from kestrel.streaming.runner import read_batches, run_available, write_batch
@@ -31,7 +30,7 @@ def command_recommendations_stream(spark: SparkSession, root: str, k: int = 5,
     model, _ = rating_jobs.tune_and_save(spark, root)
     rated = rating_jobs.rated_pairs(spark, root).persist()
     movies = read_table(spark, root, "movies").select("item_id", "title").persist()
-    titles = bounded_broadcast(movies)
+    titles = movies
     out = job_dir(spark, "command_recommendations", table_path(root, "commands"),
                   *[table_path(root, t) for t in ("ratings", "movies", "rating_feed")], k, stamp_inputs=False)
     transport = transport or FolderTransport(f"{out}/outbox")
