@@ -62,7 +62,7 @@ def windows_from_panes(panes: DataFrame, size: int, slide: int) -> DataFrame:
         F.explode(F.transform(F.sequence(F.lit(0), F.lit(copies - 1)),
                               lambda i: F.col("pane") - i * step)).alias("_start"),
         "tag", "n")
-    summed = starts.groupBy("_start", "tag").agg(F.sum("n").cast("long").alias("n"))
+    summed = starts.groupBy("_start", "tag").agg(F.sum("n").cast("long").alias("n")).where("n > 0")
     return summed.select(F.timestamp_micros("_start").alias("window_start"),
                          F.timestamp_micros(F.col("_start") + size * MICROS).alias("window_end"),
                          "tag", "n")

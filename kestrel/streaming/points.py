@@ -116,10 +116,14 @@ def streaming_kmeans_job(spark: SparkSession, root: str, k: int = 3, half_life:
     decay = 0.5 ** (1.0 / half_life)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(F.col("reason").isNull()).select("path", "line_no", "batch", "features")
-        valid = valid.persist()
+        new = batch.where(F.col("reason").isNull()).select("path", "line_no", "batch", "features")
+        write_batch(new, f"{out}/points", batch_id)
+        points = read_batches(spark, f"{out}/points", before=batch_id + 1)
+        first = points.where(F.col("batch_id") == batch_id).agg(F.min("batch")).first()[0]
+        # Shards of a batch may land apart: begin again at the earliest batch that received points.
+        valid = points.where(F.col("batch") >= F.lit(first)).drop("batch_id").persist()
         numbers = sorted(r["batch"] for r in valid.select("batch").distinct().collect())
-        state = _state_before(spark, f"{out}/centres", numbers[0]) if numbers else None
+        before, state = _state_before(spark, f"{out}/centres", first) if numbers else (None, None)
         per_batch = {}
         for number in numbers:
             pts = valid.where(F.col("batch") == number)
@@ -127,7 +131,8 @@ def streaming_kmeans_job(spark: SparkSession, root: str, k: int = 3, half_life:
                 state = [(i, c, 0.0) for i, c in enumerate(initial_centres(pts, k, seed))]
             if not state:
                 continue
-            state = update_centres(pts, state, decay)
+            state = update_centres(pts, state, decay ** (number - before if before is not None else 1))
+            before = number
             snapshot = spark.createDataFrame([(c, v, w) for c, v, w in state],
                                              "cluster int, centre array<double>, weight double")
             snapshot.coalesce(1).write.mode("overwrite").parquet(f"{out}/centres/batch={number}")
@@ -148,17 +153,17 @@ def streaming_kmeans_job(spark: SparkSession, root: str, k: int = 3, half_life:
     return out
 
 
-def _state_before(spark: SparkSession, folder: str, number: int) -> list | None:
-    """The stored centres of the latest batch before ``number``, if any."""
+def _state_before(spark: SparkSession, folder: str, number: int) -> tuple[int | None, list | None]:
+    """Number and stored centres of the latest batch before ``number``, if any."""
     stored = _stored_centres(spark, folder)
     if stored is None:
-        return None
+        return None, None
     prev = stored.where(F.col("batch") < number)
     last = prev.agg(F.max("batch")).first()[0]
     if last is None:
-        return None
-    return [(r["cluster"], list(r["centre"]), r["weight"])
-            for r in prev.where(F.col("batch") == last).orderBy("cluster").collect()]
+        return None, None
+    return last, [(r["cluster"], list(r["centre"]), r["weight"])
+                  for r in prev.where(F.col("batch") == last).orderBy("cluster").collect()]
 
 
 def _stored_centres(spark: SparkSession, folder: str) -> DataFrame | None:

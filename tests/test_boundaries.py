@@ -8,6 +8,8 @@ from kestrel.operators.metrics import pr_auc
 from kestrel.session import job_dir
 from kestrel.sources import lines
 from kestrel.sources.files import read_ratings_text
+from kestrel.streaming.points import stream_cluster_assignments, streaming_kmeans
+from kestrel.streaming.posts import post_feed_ingest, windowed_tag_counts
 from kestrel.streaming.scoring import post_batch_tfidf_stream
 
 
@@ -57,3 +59,27 @@ def test_interval_weights_do_not_depend_on_the_order_of_landing(spark, sf001, tm
             got = post_batch_tfidf_stream(spark, root)
         results.append(sorted(map(str, got.withColumn("weight", F.round("weight", 9)).collect())))
     assert results[0] and results[0] == results[1] == results[2]
+
+
+def test_an_earlier_delivery_that_lands_late_replaces_the_stored_one(spark, tmp_path):
+    schema = "post_id long, created_at timestamp, received_at timestamp, author string, lang string, reply_to long, text string"
+    row = lambda second, text: spark.createDataFrame([(1, None, None, "a", "en", None, text)], schema).withColumns({
+        "created_at": F.timestamp_seconds(F.lit(10)), "received_at": F.timestamp_seconds(F.lit(second))}).coalesce(1)
+    for second, text in ((50, "#late"), (20, "#early"), (90, "#last")):
+        row(second, text).write.mode("append").parquet(f"{tmp_path}/posts.parquet")
+        stored = post_feed_ingest(spark, str(tmp_path)).collect()
+        assert [post.text for post in stored] == [text if second < 90 else "#early"]
+    assert {post.tag for post in windowed_tag_counts(spark, str(tmp_path)).collect()} == {"#early"}
+
+
+def test_shards_and_gaps_keep_the_weight_of_clusters(spark, tmp_path):
+    def land(batch, shard, count):
+        lines = [(f"points/b{batch}-p{shard}.txt", i, f"[{i},{i % 3},1]") for i in range(count)]
+        spark.createDataFrame(lines, "path string, line_no long, line string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/file_lines.parquet")
+
+    for batch, shard, count in ((0, 0, 6), (5, 0, 3), (0, 1, 4)):
+        land(batch, shard, count)
+        centres = streaming_kmeans(spark, str(tmp_path))
+    weights = {row[0]: row[1] for row in centres.groupBy("batch").agg(F.sum("weight")).collect()}
+    assert weights == {0: pytest.approx(10), 5: pytest.approx(10 * 0.5 ** 0.5 + 3)}
+    assert stream_cluster_assignments(spark, str(tmp_path)).count() == 13
