@@ -89,15 +89,14 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links &= node[:, None] != node
         if i != j:
             links &= block[:, None] != block
-        a, b = np.nonzero(links)
         ids = np.stack([x.values.to_numpy() for x in group.column("buckets")])
-        ids = np.where(ids < bucket, ids, np.iinfo(np.int64).max)
-        earlier = np.zeros(len(a), bool)
-        for start in range(0, len(a), 20_000):
-            one, two = ids[a[start:start + 20_000]], ids[b[start:start + 20_000]]
-            for place in range(ids.shape[1]):
-                earlier[start:start + len(one)] |= ((one == two[:, place, None]) & (one < bucket)).any(1)
-        counts = np.bincount(a[~earlier], copies[b[~earlier]], len(node)).astype(np.int64)
+        known, column, often = np.unique(ids, return_inverse=True, return_counts=True)
+        before = (known < bucket) & (often > 1)
+        column = column.reshape(ids.shape)
+        row, at = np.nonzero(before[column])
+        inside = np.zeros((len(node), int(before.sum())), np.float32)
+        inside[row, (np.cumsum(before) - 1)[column[row, at]]] = 1
+        counts = (links & (inside @ inside.T == 0)) @ copies
         labels = np.arange(len(node))
         while True:
             least = np.minimum(np.where(links, labels, len(node)).min(1), labels)
