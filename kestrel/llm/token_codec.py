@@ -164,9 +164,8 @@ def _encode(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return run
 
 
-def _decode(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _decode(token: dict[int, bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = vocabulary.bytes
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
@@ -199,7 +198,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` with column ``text`` spelled from ``ids``; broken UTF-8 gives replacement characters."""
     with open(tokenizer, encoding="utf-8") as file:
-        return _replace(encoded, "ids", "text", "string", _decode(Vocabulary(file.read())))
+        return _replace(encoded, "ids", "text", "string", _decode(Vocabulary(file.read()).bytes))
 
 
 ship_by_value(__name__)
