@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.words import text_bounds
@@ -79,8 +79,8 @@ def learn_languages(labelled: DataFrame) -> Model:
     """
     counts = labelled.where("lang is not null").select("text", "lang").mapInArrow(_count, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    total = F.sum("n").over(Window.partitionBy("lang"))
-    rows = counts.withColumn("total", total).where(F.col("n") >= F.col("total") * LEAST_SHARE).orderBy("lang", "gram").toArrow()
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    rows = counts.join(totals, "lang").where(F.col("n") >= F.col("total") * LEAST_SHARE).select("lang", "gram", "n").orderBy("lang", "gram").toArrow()
     languages = sorted(set(rows["lang"].to_pylist()))
     label = np.array([languages.index(x) for x in rows["lang"].to_pylist()], np.int64)
     grams, n = rows["gram"].to_numpy(), rows["n"].to_numpy().astype(np.float64)
