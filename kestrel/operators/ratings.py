@@ -3,7 +3,7 @@ rating-class evaluation."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.sources.ratings import is_half_star
@@ -70,6 +70,31 @@ def upsert(base: DataFrame, parsed_feed: DataFrame, movies: DataFrame) -> DataFr
         F.when(take_update, F.lit("update")).otherwise(F.col("source")).alias("source"))
 
 
+def merge_log(base: DataFrame, submissions: DataFrame, movies: DataFrame) -> DataFrame:
+    """Effect of merging ``submissions`` into ``base`` one by one, in order of their ids.
+
+    ``action`` is ``inserted``, ``updated`` (at least as new as the stored
+    rating), ``stale`` or, for rows that ``upsert`` ignores, ``rejected``.  The
+    stored rating is the newest so far, hence a running maximum per pair.
+    """
+    known = movies.select("item_id", F.lit(True).alias("known")).distinct()
+    valid = F.coalesce(is_half_star(F.col("rating")) & F.col("ts").isNotNull() & F.col("known"), F.lit(False))
+    checked = submissions.join(known, "item_id", "left").withColumn("valid", valid)
+    updates = checked.where("valid").select("submission_id", "user_id", "item_id", "rating", "ts")
+    touched = base.select("user_id", "item_id", "rating", "ts").join(updates, ["user_id", "item_id"], "left_semi")
+    rows = updates.unionByName(touched, allowMissingColumns=True)
+    # Stored rows have no submission id: they come first and lose ties.
+    pair = Window.partitionBy("user_id", "item_id").orderBy("submission_id")
+    newest = F.max(F.struct("ts", "submission_id", "rating"))
+    merged = (rows.withColumn("old", newest.over(pair.rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("new", newest.over(pair.rowsBetween(Window.unboundedPreceding, 0)))
+              .where("submission_id is not null"))
+    action = (F.when(F.col("old").isNull(), "inserted").when(F.col("ts") >= F.col("old.ts"), "updated").otherwise("stale"))
+    return merged.select("submission_id", action.alias("action"), "user_id", "item_id", F.col("old.rating").alias("old_rating"),
+                         F.col("new.rating").alias("new_rating")).unionByName(
+        checked.where("not valid").select("submission_id", F.lit("rejected").alias("action")), allowMissingColumns=True)
+
+
 def json_export(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One JSON object of string fields per rating with a rating and a ts."""
     titles = movies.select("item_id", "title")

@@ -9,41 +9,70 @@ joined to the ranked catalogue by position.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.common import dense_index
+from kestrel.session import path_exists
 
-INT_MAX = 2 ** 31 - 1
 
+@dataclass(frozen=True)
+class RatingModel:
+    """An ALS model with the dense codes that stand for its ids.
 
-def _check_ids(df: DataFrame) -> None:
-    bounds = df.agg(F.max("user_id"), F.min("user_id"), F.max("item_id"), F.min("item_id")).first()
-    if any(v is not None and (v > INT_MAX or v < -INT_MAX - 1) for v in bounds):
-        raise ValueError("ALS needs user and item ids that fit in 32 bits")
+    ALS takes 32-bit ids only; ``users`` (``user_id, user_code``) and ``items``
+    (``item_id, item_code``) number the 64-bit ids seen in training.
+    """
+
+    als: ALSModel | None
+    users: DataFrame
+    items: DataFrame
+
+    def encode(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with their codes; pairs with an id unseen in training are dropped."""
+        return pairs.join(self.users, "user_id").join(self.items, "item_id")
+
+    def save(self, path: str) -> None:
+        self.users.write.mode("overwrite").parquet(f"{path}/users")
+        self.items.write.mode("overwrite").parquet(f"{path}/items")
+        self.als.write().overwrite().save(f"{path}/als")
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """True when the part that ``save`` writes last is complete."""
+        return path_exists(spark, f"{path}/als/itemFactors/_SUCCESS")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RatingModel:
+        return cls(ALSModel.load(f"{path}/als"), spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items"))
 
-def fit_als(train: DataFrame, rank: int, max_iter: int, reg: float, seed: int = 42) -> ALSModel:
-    """Explicit-feedback ALS; rows the model cannot score are dropped on transform."""
-    _check_ids(train)
+
+def _number_ids(train: DataFrame) -> RatingModel:
+    """The id codes of ``train``, still without a model."""
+    codes = [dense_index(train.select(f"{kind}_id").dropna().distinct(), [f"{kind}_id"], f"{kind}_code")
+             .withColumn(f"{kind}_code", F.col(f"{kind}_code").cast("int")) for kind in ("user", "item")]
+    return RatingModel(None, *codes)
+
+
+def _fit(coded: DataFrame, codes: RatingModel, rank: int, max_iter: int, reg: float, seed: int) -> RatingModel:
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, implicitPrefs=False,
-              userCol="user_id", itemCol="item_id", ratingCol="rating",
+              userCol="user_code", itemCol="item_code", ratingCol="rating",
               coldStartStrategy="drop", seed=seed, nonnegative=False)
-    data = train.select(F.col("user_id").cast("int"), F.col("item_id").cast("int"),
-                        F.col("rating").cast("float"))
-    return als.fit(data)
+    return replace(codes, als=als.fit(coded.select("user_code", "item_code", F.col("rating").cast("float"))))
+
+
+def fit_als(train: DataFrame, rank: int, max_iter: int, reg: float, seed: int = 42) -> RatingModel:
+    """Explicit-feedback ALS over ``user_id, item_id, rating`` with ids of up to 64 bits."""
+    codes = _number_ids(train)
+    return _fit(codes.encode(train), codes, rank, max_iter, reg, seed)
 
 
-def predict_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
+def predict_pairs(model: RatingModel, pairs: DataFrame) -> DataFrame:
     """Predicted rating for the pairs the model knows (others dropped)."""
-    ints = (pairs.withColumn("user_id", F.col("user_id").try_cast("int"))
-            .withColumn("item_id", F.col("item_id").try_cast("int")).where("user_id is not null and item_id is not null"))
-    out = model.transform(ints)
-    return (out.withColumn("user_id", F.col("user_id").cast("long"))
-            .withColumn("item_id", F.col("item_id").cast("long"))
-            .withColumn("prediction", F.col("prediction").cast("double")))
+    return model.als.transform(model.encode(pairs)).select(*pairs.columns, F.col("prediction").cast("double"))
 
 
 def rmse(predictions: DataFrame) -> DataFrame:
@@ -52,7 +81,7 @@ def rmse(predictions: DataFrame) -> DataFrame:
 
 
 def grid_search(train: DataFrame, validation: DataFrame, ranks=(8, 12), regs=(0.1, 10.0),
-                iters=(10, 20), seed: int = 42, parallelism: int = 4) -> tuple[DataFrame, ALSModel]:
+                iters=(10, 20), seed: int = 42, parallelism: int = 4) -> tuple[DataFrame, RatingModel]:
     """Fit every setting on ``train``; the lowest validation RMSE wins, the
     first setting (by rank, reg, iters) on ties.  No refit.
 
@@ -60,18 +89,20 @@ def grid_search(train: DataFrame, validation: DataFrame, ranks=(8, 12), regs=(0.
     from driver threads), as Spark ML's own tuning does.
     """
     spark = train.sparkSession
-    train = train.select("user_id", "item_id", "rating").persist()
+    codes = _number_ids(train)
+    train, validation = [codes.encode(rows.select("user_id", "item_id", "rating")).persist() for rows in (train, validation)]
     settings = [(rank, float(reg), it) for rank in sorted(ranks) for reg in sorted(regs) for it in sorted(iters)]
 
     def evaluate(setting):
         rank, reg, it = setting
-        model = fit_als(train, rank, it, reg, seed)
-        res = rmse(predict_pairs(model, validation)).first()
+        model = _fit(train, codes, rank, it, reg, seed)
+        res = rmse(model.als.transform(validation)).first()
         return model, res["rmse"], res["n_scored"]
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(evaluate, settings))
     train.unpersist()
+    validation.unpersist()
     scores = [r[1] for r in results]
     valid = [v for v in scores if v is not None]
     best_index = scores.index(min(valid)) if valid else None
@@ -121,7 +152,7 @@ def top_unseen(users: DataFrame, ranked: DataFrame, rated: DataFrame, k: int,
             .select("user_id", F.col("rank").cast("int"), "item_id", score))
 
 
-def recommend_unseen(model: ALSModel, users: DataFrame, rated: DataFrame, k: int,
+def recommend_unseen(model: RatingModel, users: DataFrame, rated: DataFrame, k: int,
                      catalogue: DataFrame) -> DataFrame:
     """Best ``k`` predicted catalogue items per user that the user has not rated.
 
@@ -129,20 +160,20 @@ def recommend_unseen(model: ALSModel, users: DataFrame, rated: DataFrame, k: int
     k + r + (model items outside the catalogue).  Users are grouped into
     power-of-two tiers of r, and each tier asks the model for the length its
     largest member needs, so one heavy user does not lengthen every user's list.
+    Users unknown to the model get no rows.
     """
-    users = users.select(F.col("user_id").try_cast("int").alias("user_id")).where("user_id is not null").distinct()
+    users = users.select("user_id").distinct().join(model.users, "user_id")
     items = catalogue.select(F.col("item_id").cast("long")).distinct()
     seen = rated.join(users, "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
     tiered = (users.join(seen, "user_id", "left")
               .withColumn("_tier", F.ceil(F.log2(F.greatest(F.coalesce(F.col("_r"), F.lit(0)), F.lit(1))))
                           .cast("int")))
-    outside = (model.itemFactors.select(F.col("id").cast("long").alias("item_id"))
-               .join(items, "item_id", "left_anti").count())
+    outside = model.items.join(items, "item_id", "left_anti").count()
     tiers = sorted(r["_tier"] for r in tiered.select("_tier").distinct().collect())
     parts = []
     for tier in tiers:
-        members = tiered.where(F.col("_tier") == tier).select("user_id")
-        parts.append(model.recommendForUserSubset(members, k + (1 << tier) + int(outside)))
+        members = tiered.where(F.col("_tier") == tier).select("user_code")
+        parts.append(model.als.recommendForUserSubset(members, k + (1 << tier) + int(outside)))
     if not parts:
         return users.select(F.col("user_id").cast("long"), F.lit(None).cast("int").alias("rank"),
                             F.lit(None).cast("long").alias("item_id"),
@@ -150,9 +181,9 @@ def recommend_unseen(model: ALSModel, users: DataFrame, rated: DataFrame, k: int
     recs = parts[0]
     for part in parts[1:]:
         recs = recs.unionByName(part)
-    exploded = recs.select(F.col("user_id").cast("long"), F.explode("recommendations").alias("_rec"))
-    cands = (exploded.select("user_id", F.col("_rec.item_id").cast("long").alias("item_id"),
-                             F.col("_rec.rating").cast("double").alias("score"))
+    exploded = recs.select("user_code", F.explode("recommendations").alias("_rec"))
+    cands = (exploded.select("user_code", "_rec.item_code", F.col("_rec.rating").cast("double").alias("score"))
+             .join(model.users, "user_code").join(model.items, "item_code").select("user_id", "item_id", "score")
              .join(items, "item_id", "left_semi")
              .join(rated, ["user_id", "item_id"], "left_anti"))
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))

@@ -8,12 +8,12 @@ rating per (user, item).  The last digit of ``ts`` splits them: 0-5 train,
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import metrics, ratings as ops
 from kestrel.operators import recommend
+from kestrel.operators.persist import materialize
 from kestrel.session import job_dir, path_exists
 from kestrel.sources.ratings import clean_ratings, parse_rating_feed
 from kestrel.tables import read_table, table_path
@@ -123,16 +123,43 @@ def popular_unseen_top_items(spark: SparkSession, root: str, k: int = 50) -> Dat
     return top.join(titles, "item_id").select("user_id", "rank", "item_id", "title", "score")
 
 
+SUBMISSION = "submission_id long, user_id long, item_id long, rating double, ts long"
+
+
+def receive_submissions(spark: SparkSession, root: str) -> str:
+    """Add the feed's new submissions to those of earlier feeds; returns the folder of them all.
+
+    Malformed ones are kept by id only.  A submission already stored is not
+    stored again, so repeating a feed, or a run that failed, changes nothing.
+    """
+    folder = job_dir(spark, "rating_submissions", root, stamp_inputs=False)
+    good, bad = feed(spark, root)
+    rows = good.drop("title").unionByName(bad.select("submission_id"), allowMissingColumns=True)
+    stored = path_exists(spark, folder)
+    if stored:
+        rows = rows.join(spark.read.schema(SUBMISSION).parquet(folder).select("submission_id"), "submission_id", "left_anti")
+    if not stored or not rows.isEmpty():
+        rows.write.mode("append").parquet(folder)
+    return folder
+
+
 def ratings_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the submissions into the stored rating table (a new version)."""
+    """The stored rating table after merging the feed; merges of earlier feeds stay.
+
+    Each change writes a new version, so a failed write leaves the last one readable.
+    """
+    received = receive_submissions(spark, root)
     good, _ = clean(spark, root)
-    _, movies = _inputs(spark, root)
-    merged = ops.upsert(good, _parsed_feed(spark, root), movies)
-    out = job_dir(spark, "ratings_upsert", table_path(root, "ratings"), table_path(root, "movies"),
-                  table_path(root, "rating_feed"))
-    if not path_exists(spark, f"{out}/table/_SUCCESS"):
-        merged.write.mode("overwrite").parquet(f"{out}/table")
-    return spark.read.parquet(f"{out}/table")
+    out = job_dir(spark, "ratings_upsert", table_path(root, "ratings"), table_path(root, "movies"), received)
+    return materialize(spark, f"{out}/table", lambda: ops.upsert(
+        good, spark.read.schema(SUBMISSION).parquet(received), read_table(spark, root, "movies")))
+
+
+def rating_merge_log(spark: SparkSession, root: str) -> DataFrame:
+    """What each submission, merged in order of its id, changed in the rating table."""
+    received = spark.read.schema(SUBMISSION).parquet(receive_submissions(spark, root))
+    good, _ = clean(spark, root)
+    return ops.merge_log(good, received, read_table(spark, root, "movies"))
 
 
 def ratings_json_export(spark: SparkSession, root: str) -> DataFrame:
@@ -242,7 +269,7 @@ def _model_dir(spark: SparkSession, root: str) -> str:
                    *[table_path(root, t) for t in ("ratings", "movies", "rating_feed")])
 
 
-def tune_and_save(spark: SparkSession, root: str) -> tuple[ALSModel, str]:
+def tune_and_save(spark: SparkSession, root: str) -> tuple[recommend.RatingModel, str]:
     """Tune on train + personal ratings, report RMSEs, save the best model.
 
     Writes ``grid`` (validation RMSE of every setting), ``test`` (test RMSE
@@ -250,8 +277,8 @@ def tune_and_save(spark: SparkSession, root: str) -> tuple[ALSModel, str]:
     The saved model is loaded instead of retuning when it exists.
     """
     folder = _model_dir(spark, root)
-    if path_exists(spark, f"{folder}/model/metadata/_SUCCESS"):
-        return ALSModel.load(f"{folder}/model"), folder
+    if recommend.RatingModel.is_saved(spark, f"{folder}/model"):
+        return recommend.RatingModel.load(spark, f"{folder}/model"), folder
     report, best = recommend.grid_search(training_with_personal_ratings(spark, root),
                                          _validation(spark, root))
     report.write.mode("overwrite").parquet(f"{folder}/grid")
@@ -259,8 +286,8 @@ def tune_and_save(spark: SparkSession, root: str) -> tuple[ALSModel, str]:
             .select("user_id", "item_id", "rating"))
     test_rmse = recommend.rmse(recommend.predict_pairs(best, test)).first()["rmse"]
     mean_baseline_improvement(spark, root, test_rmse).write.mode("overwrite").parquet(f"{folder}/test")
-    best.write().overwrite().save(f"{folder}/model")
-    return ALSModel.load(f"{folder}/model"), folder
+    best.save(f"{folder}/model")
+    return recommend.RatingModel.load(spark, f"{folder}/model"), folder
 
 
 def movie_recommendation(spark: SparkSession, root: str, k: int = 50) -> DataFrame:

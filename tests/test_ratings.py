@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from kestrel.operators import recommend
 from kestrel.plans import ratings
 from tests import plain
 
@@ -128,6 +129,56 @@ def test_upsert(spark, data_root, folder):
     assert got == merged
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merge_log(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    table, feed, want = dict(_clean(root)), _feed(root), {}
+    known = set(plain.table(root, "movies").item_id)
+    for sid in sorted(map(int, plain.table(root, "rating_feed").submission_id)):
+        u, i, r, ts, _ = feed.get(sid, (None,) * 5)
+        if ts is None or not (0.5 <= r <= 5) or r * 2 != math.floor(r * 2) or i not in known:
+            want[sid] = ("rejected", None, None, None, None)
+            continue
+        old = table.get((u, i))
+        action = "inserted" if old is None else "updated" if ts >= old[1] else "stale"
+        if action != "stale":
+            table[u, i] = r, ts
+        want[sid] = (action, u, i, old and old[0], table[u, i][0])
+    assert {row[0]: tuple(row[1:]) for row in ratings.rating_merge_log(spark, root).collect()} == want
+    assert {(r.user_id, r.item_id): (r.rating, r.ts) for r in ratings.ratings_upsert(spark, root).collect()} == table
+
+
+def _land(spark, root, name, rows, schema):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+
+FEED = "submission_id long, user_id string, movie_id string, rating string, time_stamp string, movie_title string"
+
+
+def test_merges_of_earlier_feeds_stay(spark, tmp_path):
+    root = str(tmp_path)
+    _land(spark, root, "movies", [(i, f"Film {i}", "") for i in (1, 2, 3)], "item_id long, title string, genres string")
+    _land(spark, root, "ratings", [(7, 1, 3.0, 10)], "user_id long, item_id long, rating double, ts long")
+    first, second = [(1, "7", "2", "4", "20", ""), (2, "x", "2", "4", "20", "")], [(3, "7", "3", "5", "30", ""), (4, "7", "1", "1", "9", "")]
+    merged = {(1, 3.0, "base"), (2, 4.0, "update"), (3, 5.0, "update")}
+    for rows, want in ((first, merged - {(3, 5.0, "update")}), (second, merged), (second, merged), (first, merged)):
+        _land(spark, root, "rating_feed", rows, FEED)
+        assert {(r.item_id, r.rating, r.source) for r in ratings.ratings_upsert(spark, root).collect()} == want
+    log = {r.submission_id: r.action for r in ratings.rating_merge_log(spark, root).collect()}
+    assert log == {1: "inserted", 2: "rejected", 3: "inserted", 4: "stale"}
+
+
+def test_ids_over_32_bits_are_recommended(spark):
+    big = 2 ** 40
+    rows = [(big + u, big * 2 + i, float(1 + (u * i) % 5)) for u in range(6) for i in range(6) if (u + i) % 3]
+    data = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    model = recommend.fit_als(data, rank=2, max_iter=3, reg=0.1)
+    assert {(r.user_id, r.item_id) for r in recommend.predict_pairs(model, data).collect()} == {row[:2] for row in rows}
+    users = spark.createDataFrame([(big,), (5,), (big * 9,), (None,)], "user_id long")
+    found = recommend.recommend_unseen(model, users, data, 5, data.select("item_id").distinct()).collect()
+    assert {(r.user_id, r.item_id) for r in found} == {(big, big * 2 + i) for i in (0, 3)}
+
+
 def test_json_export(spark, sf001):
     raw = plain.table(sf001, "ratings")
     titles = dict(zip(plain.table(sf001, "movies").item_id, plain.table(sf001, "movies").title))
