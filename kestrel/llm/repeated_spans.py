@@ -79,14 +79,16 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     ``kind`` 0: not the first of its path, to be removed.  1: the first of its
     path, which needs a look at its windows.  2: the first of its path in this
-    partition, where the key may go on in a neighbouring partition.
+    partition, where the key may go on in a neighbouring partition.  Of equal
+    places, which come from repeated rows of one document, one counts.
     """
     def settle(rows: np.ndarray, edge: bool) -> pa.RecordBatch:
         new_key = np.concatenate(([True], rows[0, 1:] != rows[0, :-1]))
         new_path = new_key | np.concatenate(([True], rows[1, 1:] != rows[1, :-1]))
+        new_place = new_path | np.concatenate(([True], (rows[2:4, 1:] != rows[2:4, :-1]).any(0)))
         group = np.cumsum(new_key) - 1
         several = (np.bincount(group, new_path)[group] > 1) | (rows[5] > 0)
-        kind = np.where(new_path, np.where(edge, 2, np.where(several, 1, 3)), 0)
+        kind = np.where(new_path, np.where(edge, 2, np.where(several, 1, 3)), np.where(new_place, 0, 3))
         return pa.record_batch([*rows[:, kind < 3], kind[kind < 3]], names=["key", "path", "doc", "at", "length", "loops", "kind"])
 
     held, seen = np.zeros((6, 0), np.int64), False
