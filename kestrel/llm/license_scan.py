@@ -21,6 +21,7 @@ from kestrel.shipping import ship_by_value
 SHINGLE_WORDS = 5
 LEAST_CONTAINED = 0.8
 HASHES = 16
+SLOT_BITS = 20
 MOST_NOTICES = 10_000
 SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 
@@ -37,37 +38,62 @@ NOTICES = {
 }
 
 
+def _meets(grams: np.ndarray, at: int, seed: np.uint64, span: int) -> bool:
+    """Whether the shingle ``at`` is the minimum of a window of ``span`` shingles, or of one that the text's end cuts."""
+    first = max(0, at - span + 1)
+    near = mix(grams[first:at + span] ^ seed)
+    lower = np.flatnonzero(near < near[at - first])
+    place = int(np.searchsorted(lower, at - first))
+    return place == len(lower) or lower[place] - (lower[place - 1] + 1 if place else 0) >= span
+
+
+def _best_window(grams: np.ndarray, wanted: np.ndarray, span: int) -> tuple[float, int]:
+    """The largest share of ``wanted`` in a window of ``span`` shingles, and where the first such window starts."""
+    place = np.minimum(np.searchsorted(wanted, grams), len(wanted) - 1)
+    at = np.flatnonzero(wanted[place] == grams)
+    order = np.argsort(place[at], kind="stable")
+    again = np.flatnonzero(np.diff(place[at][order]) == 0)
+    # A shingle counts in the windows that hold it but not the one before it of the same kind.
+    since = np.maximum(at - span + 1, 0)
+    since[order[again + 1]] = np.maximum(since[order[again + 1]], at[order[again]] + 1)
+    counts = np.cumsum(np.bincount(since, minlength=len(grams) + 1) - np.bincount(at + 1, minlength=len(grams) + 1))
+    start = int(np.argmax(counts))
+    return int(counts[start]) / len(wanted), start
+
+
 def _find(notices: dict[str, str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    names = sorted(notices)
-    sets = list(shingle_sets(pa.array([notices[name] for name in names]), SHINGLE_WORDS))
+    wordings = sorted(notices.items())
+    names = [name for name, _ in wordings]
+    sets = list(shingle_sets(pa.array([text for _, text in wordings]), SHINGLE_WORDS))
     spans = [1 << (len(x) - 1).bit_length() for x in sets]
-    least = np.array([[mix(x ^ seed).min() for seed in SEEDS] for x in sets], np.uint64)
+    bands: dict[int, list[tuple[int, int]]] = {}  # by shingle: the notices, and the bands in which it is their minimum
+    for notice, grams in enumerate(sets):
+        for number, seed in enumerate(SEEDS):
+            bands.setdefault(int(grams[mix(grams ^ seed).argmin()]), []).append((notice, number))
+    least = np.sort(np.array(list(bands), np.uint64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(1 << SLOT_BITS, bool)
+        known[least >> np.uint64(64 - SLOT_BITS)] = True
         for batch in batches:
             ids, rows = batch.column("doc_id"), []
             for words in word_runs(batch.column("text"), lower=True):
                 grams = windows(words.hashes, SHINGLE_WORDS)
-                meets = set()
-                for number, seed in enumerate(SEEDS):
-                    low, span = mix(grams ^ seed), 1
-                    for wanted in sorted(set(spans)):
-                        while span < wanted:
-                            low[:-span] = np.minimum(low[:-span], low[span:])
-                            span *= 2
-                        own = np.array([i for i, x in enumerate(spans) if x == wanted])
-                        own = own[np.argsort(least[own, number])]
-                        place = np.minimum(np.searchsorted(least[own, number], low), len(own) - 1)
-                        at = np.flatnonzero(least[own, number][place] == low)
-                        text = np.searchsorted(words.bounds, at, "right") - 1
-                        meets.update(zip(text.tolist(), own[place[at]].tolist(), at.tolist()))
-                best: dict[tuple[int, int], tuple[float, int]] = {}
-                for text, notice, at in sorted(meets):
-                    end = min(at + spans[notice], words.bounds[text + 1] - SHINGLE_WORDS + 1)
-                    share = len(np.intersect1d(grams[at:end], sets[notice])) / len(sets[notice]) if end > at else 0.0
-                    if share >= LEAST_CONTAINED and share > best.get((text, notice), (0.0, 0))[0]:
-                        best[text, notice] = share, at - int(words.bounds[text])
-                rows += [(ids[words.first + text].as_py(), names[notice], share, at) for (text, notice), (share, at) in best.items()]
+                hits = np.flatnonzero(known[grams >> np.uint64(64 - SLOT_BITS)])
+                hits = hits[np.isin(grams[hits], least)]
+                texts = np.searchsorted(words.bounds, hits, "right") - 1
+                met: set[tuple[int, int]] = set()
+                best: dict[tuple[int, str], tuple[float, int]] = {}
+                for text, at in zip(texts.tolist(), hits.tolist()):
+                    first, end = int(words.bounds[text]), int(words.bounds[text + 1]) - SHINGLE_WORDS + 1
+                    for notice, number in bands[int(grams[at])] if at < end else ():
+                        if (text, notice) in met or not _meets(grams[first:end], at - first, SEEDS[number], spans[notice]):
+                            continue
+                        met.add((text, notice))
+                        share, start = _best_window(grams[first:end], sets[notice], spans[notice])
+                        if share >= LEAST_CONTAINED and share > best.get((text, names[notice]), (0.0, 0))[0]:
+                            best[text, names[notice]] = share, start
+                rows += [(ids[words.first + text].as_py(), name, share, at) for (text, name), (share, at) in best.items()]
             if rows:
                 yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int64(), pa.string(), pa.float64(), pa.int64()))],
                                       names=["doc_id", "license", "contained", "first_word"])
