@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from kestrel.llm.license_texts import license_notices
 from kestrel.llm.words import mix, shingle_sets, windows, word_runs
 from kestrel.shipping import ship_by_value
 
@@ -25,17 +26,14 @@ SLOT_BITS = 20
 MOST_NOTICES = 10_000
 SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 
-# Short notices as authors write them below or above their texts.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0 header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MIT grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-}
+NOTICES = license_notices()
+
+
+def _wordings(notice: str) -> list[str]:
+    """The notice, and with other final punctuation if that alone would hide it."""
+    if len(notice.split()) - SHINGLE_WORDS + 1 >= 1 / (1 - LEAST_CONTAINED):
+        return [notice]
+    return [notice.rstrip(".,;:") + end for end in ("", ".", ",", ";", ":")]
 
 
 def _meets(grams: np.ndarray, at: int, seed: np.uint64, span: int) -> bool:
@@ -62,7 +60,7 @@ def _best_window(grams: np.ndarray, wanted: np.ndarray, span: int) -> tuple[floa
 
 
 def _find(notices: dict[str, str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    wordings = sorted(notices.items())
+    wordings = [(name, text) for name in sorted(notices) for text in _wordings(notices[name])]
     names = [name for name, _ in wordings]
     sets = list(shingle_sets(pa.array([text for _, text in wordings]), SHINGLE_WORDS))
     spans = [1 << (len(x) - 1).bit_length() for x in sets]
@@ -105,7 +103,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFra
 
     A row per document and notice of which one window holds 0.8 of the 5-word
     shingles or more, with the best such share and the word at which its window
-    starts.  A-Z count as a-z.  Notices of fewer than five words can't be looked
+    starts.  A-Z count as a-z, and short notices may end in any of ``.,;:`` or none.
+    Notices of fewer than five words can't be looked
     for.  Documents without notices, and null texts, give no row; repeated
     documents give repeated rows.
     """
