@@ -1,7 +1,7 @@
 """Shipping worker-side Python code with its closures.
 
-The few functions that run in Python workers (image descriptors, pixel
-decoding, socket delivery) live in modules registered here, so Spark pickles
+The few functions that run in Python workers (image descriptors, socket
+delivery) live in modules registered here, so Spark pickles
 them by value and executors need only NumPy and pandas, not this package.
 """
 

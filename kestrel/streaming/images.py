@@ -1,52 +1,28 @@
 """Classifying images that arrive as base64 payload lines.
 
-Payload lines are decoded to bytes in the JVM; PNG bytes are turned into
-pixels inside Python tasks, described and scored with the saved visual
-vocabulary and naive Bayes model of the texture classifier, loaded once.
+Payload lines are decoded to bytes, the bytes to pixels by Spark's image source;
+the images are described and scored with the saved visual vocabulary and naive
+Bayes model of the texture classifier, loaded once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import images as img_ops
 from kestrel.plans import images as image_jobs
 from kestrel.session import job_dir
-from kestrel.sources.images import decode_png
+from kestrel.sources.images import decode_payloads
 from kestrel.sources.lines import payloads
 from kestrel.streaming.runner import read_batches, run_available, write_batch
 from kestrel.tables import read_table_stream, table_path
-from kestrel.shipping import ship_by_value
-
-ship_by_value(__name__)
-
-PIXELS_SCHEMA = "path string, line_no bigint, height int, width int, n_channels int, data binary"
-
-
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for row in pdf.itertuples(index=False):
-            decoded = decode_png(bytes(row.content))
-            if decoded is not None:
-                h, w, c, data = decoded
-                rows.append((row.path, row.line_no, h, w, c, data))
-        yield pd.DataFrame(rows, columns=["path", "line_no", "height", "width", "n_channels", "data"])
-
-
-def decode_payload_images(decoded_lines: DataFrame) -> DataFrame:
-    """``path, line_no, height, width, n_channels, data`` of the decodable payloads."""
-    return decoded_lines.select("path", "line_no", "content").mapInPandas(_decode, PIXELS_SCHEMA)
 
 
 def score_payloads(spark: SparkSession, root: str, decoded_lines: DataFrame) -> DataFrame:
     vocabulary = image_jobs.vocabulary(spark, root)
     model = image_jobs.image_model(spark, root)
-    pixels = decode_payload_images(decoded_lines).withColumn(
+    pixels = decode_payloads(decoded_lines).withColumn(
         "path", F.concat_ws("#", "path", F.col("line_no").cast("string")))
     descs = img_ops.image_descriptors(pixels)
     hist = img_ops.word_frequencies(descs, vocabulary)

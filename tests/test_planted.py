@@ -13,7 +13,7 @@ from kestrel.operators.images import grey_pixels, patch_descriptors
 from kestrel.operators.text import stop_word_list
 from kestrel.operators.text_classifier import fit_text_naive_bayes
 from kestrel.plans.reviews import longest_sentence_class, sentiment_label
-from kestrel.sources.images import scan_images
+from kestrel.sources.images import decode_payloads, scan_images
 from kestrel.streaming.points import update_centres
 
 
@@ -165,3 +165,36 @@ def test_nearest_centre_paths_agree(spark, monkeypatch):
     searched = {r.id: (r.cluster, round(r.sq_distance, 9))
                 for r in vec_ops.nearest_centre(pts, cents, point_key=["id"]).collect()}
     assert searched == packed
+
+
+def test_payloads_of_every_image_kind_are_decoded(spark):
+    """Drawn for this test: colour, palette, 16-bit and interlaced images, and damaged ones."""
+    jvm = spark.sparkContext._jvm
+    kinds = jvm.java.awt.image.BufferedImage
+
+    def encoded(kind, form, interlaced=False):
+        image, out = kinds(12, 10, kind), jvm.java.io.ByteArrayOutputStream()
+        for x in range(12):
+            for y in range(10):
+                image.setRGB(x, y, 0xFF0000 if x < 6 else 0x0000FF)
+        writer = jvm.javax.imageio.ImageIO.getImageWritersByFormatName(form).next()
+        param = writer.getDefaultWriteParam()
+        if interlaced:
+            param.setProgressiveMode(jvm.javax.imageio.ImageWriteParam.MODE_DEFAULT)
+        stream = jvm.javax.imageio.ImageIO.createImageOutputStream(out)
+        writer.setOutput(stream)
+        writer.write(None, jvm.javax.imageio.IIOImage(image, None, None), param)
+        stream.close()
+        return bytes(out.toByteArray())
+
+    png = encoded(kinds.TYPE_3BYTE_BGR, "png")
+    good = [png, encoded(kinds.TYPE_3BYTE_BGR, "jpg"), encoded(kinds.TYPE_BYTE_INDEXED, "png"),
+            encoded(kinds.TYPE_USHORT_GRAY, "png"), encoded(kinds.TYPE_3BYTE_BGR, "png", True)]
+    assert good[3][24] == 16 and good[2][25] == 3 and good[4][28] == 1
+    bad = [b"", b"no image", png[:40], png[:45] + b"damaged" + png[52:]]
+    rows = [("incoming/a b#1.txt", i, bytearray(content)) for i, content in enumerate(good + bad)]
+    payloads = spark.createDataFrame(rows, "path string, line_no long, content binary")
+    got = {row.line_no: row for row in decode_payloads(payloads).collect()}
+    assert {i: (row.path, row.height, row.width) for i, row in got.items()} == {i: ("incoming/a b#1.txt", 10, 12) for i in range(len(good))}
+    assert all(bytes(got[i].data[:3]) == b"\0\0\xff" and bytes(got[i].data[-3:]) == b"\xff\0\0" for i in (0, 2, 4))
+    assert decode_payloads(payloads.limit(0)).count() == 0
