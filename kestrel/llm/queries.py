@@ -15,6 +15,7 @@ from kestrel.llm.ngram_join import ngram_classes
 from kestrel.llm.repeated_spans import drop_repeated_spans
 from kestrel.llm.source_mix import draw_copies
 from kestrel.llm.token_codec import decode_ids, encode_texts
+from kestrel.llm.token_counts import count_tokens
 from kestrel.llm.vector_links import vector_classes
 from kestrel.llm.web_archive import read_archive, write_archive
 from kestrel.session import work_root
@@ -78,3 +79,8 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document."""
     return identify_languages(read_table(spark, root, "documents"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Length of every document in bytes and tokens."""
+    return count_tokens(read_table(spark, root, "documents"), default_tokenizer())
