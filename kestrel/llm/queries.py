@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +12,12 @@ from kestrel.llm.language_id import identify_languages
 from kestrel.llm.license_scan import find_licenses
 from kestrel.llm.ngram_join import ngram_classes
 from kestrel.llm.repeated_spans import drop_repeated_spans
+from kestrel.llm.scratch import Scratch
 from kestrel.llm.source_mix import draw_copies
 from kestrel.llm.token_codec import decode_ids, encode_texts
 from kestrel.llm.token_counts import count_tokens
 from kestrel.llm.vector_links import vector_classes
 from kestrel.llm.web_archive import read_archive, write_archive
-from kestrel.session import work_root
 from kestrel.tables import read_table
 
 
@@ -70,10 +69,12 @@ def embedding_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Write all pages to a new web archive in the shared work folder and list its records."""
-    folder = f"{work_root(spark)}/page-archive-{uuid.uuid4().hex}"
-    write_archive(read_table(spark, root, "pages"), folder)
-    return read_archive(spark, folder)
+    """Write all pages to a web archive in the shared work folder, list its records and delete it."""
+    scratch = Scratch(spark, "page-archive")
+    write_archive(read_table(spark, root, "pages"), scratch.folder("archive"))
+    records = scratch.save(read_archive(spark, scratch.folder("archive")))
+    scratch.drop_folder("archive")
+    return records
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

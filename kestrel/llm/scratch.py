@@ -42,7 +42,16 @@ class Scratch:
         return saved
 
     def drop(self, *saved: DataFrame) -> None:
-        jvm = self.spark.sparkContext._jvm
         for name in [path for df, path in self.saved if any(df is x for x in saved)]:
-            path = jvm.org.apache.hadoop.fs.Path(name)
-            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._delete(name)
+
+    def folder(self, name: str) -> str:
+        """A folder for other files of this run, which ``drop_folder`` removes."""
+        return f"{self.root}/{name}"
+
+    def drop_folder(self, name: str) -> None:
+        self._delete(self.folder(name))
+
+    def _delete(self, name: str) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -2,9 +2,11 @@ import base64
 import gzip
 import hashlib
 import os
+import shutil
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from kestrel.llm.components import connected_components
 from kestrel.llm.preference_format import format_preferences
@@ -59,6 +61,25 @@ def test_archive_round_trip(spark, tmp_path, file_bytes):
     for name in files:
         content = gzip.open(tmp_path / "web" / name).read()
         assert content.startswith(b"WARC/1.1\r\n") and content == gzip.open(tmp_path / "again" / name).read()
+    assert {row.file: row.bytes for row in manifest.collect()} == {name: os.path.getsize(tmp_path / "web" / name) for name in files}
+    assert sum(row.records for row in manifest.collect()) == len(rows)
+
+
+def test_half_an_archive_is_not_read(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "u", f"page {i} " * 50) for i in range(20)], "page_id long, url string, html string")
+    write_archive(pages, f"{tmp_path}/web", 2000)
+    names = sorted(name for name in os.listdir(tmp_path / "web") if name.endswith(".warc.gz"))
+    assert len(names) > 3 and read_archive(spark, f"{tmp_path}/web").count() == 20
+    os.makedirs(tmp_path / "half")
+    for name in names[::2]:
+        shutil.copy(tmp_path / "web" / name, tmp_path / "half")
+    with pytest.raises(AnalysisException):  # no manifest
+        read_archive(spark, f"{tmp_path}/half")
+    shutil.copytree(tmp_path / "web" / "manifest", tmp_path / "half" / "manifest")
+    with pytest.raises(ValueError, match=names[1]):
+        read_archive(spark, f"{tmp_path}/half")
+    write_archive(pages.limit(0), f"{tmp_path}/empty")
+    assert read_archive(spark, f"{tmp_path}/empty").count() == 0
 
 
 def test_preferences_share_one_prompt(spark):
