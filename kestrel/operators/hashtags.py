@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from kestrel.functions.text import hashtag_pieces, space_split
 
 MICROS = 1_000_000
+SPANS = (10, 30, 60)  # seconds that live rankings look back
+LEADERS = 10
 
 
 def extract_hashtags(posts: DataFrame, keep: Iterable[str] = ("post_id", "received_at", "created_at")) -> DataFrame:
@@ -82,6 +84,34 @@ def rank_in_windows(counts: DataFrame, k: int = 10) -> DataFrame:
             .select("window_start", "window_end", F.col("rank").cast("int"), "tag", "n", "n_tags"))
 
 
+def span_ends(pane: str, slide: int) -> Column:
+    """The moments whose longest span covers a pane."""
+    step = slide * MICROS
+    return F.transform(F.sequence(F.lit(1), F.lit(max(SPANS) // slide)), lambda i: F.col(pane) + i * step)
+
+
+def rank_spans(panes: DataFrame, moments: DataFrame, slide: int) -> DataFrame:
+    """Leading tags of the spans before each of ``moments(end)``, side by side.
+
+    A row per moment and tag that is among the first ten of at least one span
+    ``[end - size, end)``: for every size its count ``n_<size>``, its rank
+    ``rank_<size>`` (null beyond ten) and the number of distinct tags ``tags_<size>``.
+    Ties go to the smaller tag.
+    """
+    found = panes.groupBy("pane", "tag").agg(F.sum("n").alias("n")).where("n != 0")
+    ends = found.select("pane", "tag", "n", F.explode(span_ends("pane", slide)).alias("end")).join(moments, "end", "left_semi")
+    inside = lambda size: F.when(F.col("end") - F.col("pane") <= size * MICROS, F.col("n")).otherwise(0)
+    counts = ends.groupBy("end", "tag").agg(*[F.sum(inside(size)).alias(f"n_{size}") for size in SPANS])
+    whole = Window.partitionBy("end")
+    for size in SPANS:
+        n = F.col(f"n_{size}")
+        rank = F.row_number().over(whole.orderBy(n.desc(), "tag"))
+        counts = counts.withColumn(f"rank_{size}", F.when((n > 0) & (rank <= LEADERS), rank))
+        counts = counts.withColumn(f"tags_{size}", F.count(F.when(n > 0, 1)).over(whole))
+    return (counts.where(F.coalesce(*[f"rank_{size}" for size in SPANS]).isNotNull())
+            .withColumn("span_end", F.timestamp_micros("end")).drop("end"))
+
+
 def top_tags(tags: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent tags: ``rank, tag, n`` (ties by tag, binary order)."""
     counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))

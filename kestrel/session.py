@@ -90,7 +90,7 @@ _CODE_STAMP = _code_stamp()
 
 
 # Streams keep their state across library versions; raise this when its layout changes.
-STREAM_STATE_VERSION = "2"
+STREAM_STATE_VERSION = "3"
 
 
 def _source_stamp(spark: SparkSession, key: object, folders: bool) -> str:

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.plans import mail
 from kestrel.streaming import commands, points, scoring
@@ -59,6 +60,53 @@ def test_post_ingest_resumes(spark, sf001, fresh_work):
     assert Counter(r.post_id for r in stored) == Counter(set(firsts.post_id))
 
 
+def test_published_rankings_follow_late_posts(spark, fresh_work, tmp_path):
+    """Made-up posts land in turn; each landing may change what is published already."""
+    schema = "post_id long, created_at timestamp, received_at timestamp, author string, lang string, reply_to long, text string"
+
+    def land(*posts):
+        rows = spark.createDataFrame([(i, "a", "en", None, text, made, came) for i, made, came, text in posts],
+                                     "post_id long, author string, lang string, reply_to long, text string, made long, came long")
+        rows = rows.withColumn("created_at", F.timestamp_seconds("made")).withColumn("received_at", F.timestamp_seconds("came"))
+        rows.select(*[part.split()[0] for part in schema.split(", ")]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/posts.parquet")
+
+    def leaders(size):
+        return {(plain.micros(r.window_end) // 10**6, r.rank): (r.tag, r.n, r.n_tags)
+                for r in post_streams.trending_tags(spark, str(tmp_path), size).collect()}
+
+    land((1, 100, 101, "#a #a"), (2, 103, 104, "#b"))
+    for size in (10, 60):
+        assert leaders(size)[104, 1] == ("#a", 2, 2) and max(leaders(size))[0] == 102 + size
+    folder = post_streams.ingest_posts(spark, str(tmp_path), rank=True)
+    # Hours later, two posts of that minute arrive, one again, and post 2 as it was delivered first.
+    land((3, 101, 9000, "#b #b"), (4, 5000, 5000, "#c"), (1, 100, 9001, "#a #a"), (2, 103, 103, "#d"))
+    for size in (10, 60):
+        found = leaders(size)
+        assert found[104, 1] == ("#a", 2, 3) and found[104, 2] == ("#b", 2, 3) and found[104, 3] == ("#d", 1, 3)
+        assert found[5002, 1] == ("#c", 1, 1)
+    assert folder == post_streams.ingest_posts(spark, str(tmp_path), rank=True)
+    assert {row.batch_id for row in spark.read.parquet(f"{folder}/rankings").collect()} == {0, 1}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_trending_spans(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    firsts = plain.first_deliveries(plain.table(root, "posts"))
+    tags = [(plain.micros(t), tag) for t, text in zip(firsts.created_at, firsts.text) for tag in plain.hashtags(text)]
+    counts = {size: {(start + size * 10**6, tag): n for (start, tag), n in plain.window_counts(tags, size).items()} for size in (10, 30, 60)}
+    ranks = {}
+    for size in counts:
+        moments = {}
+        for (end, tag), n in counts[size].items():
+            moments.setdefault(end, []).append((-n, tag.encode(), tag))
+        for end, found in moments.items():
+            ranks.update({(end, tag, size): rank for rank, (_, _, tag) in enumerate(sorted(found)[:10], 1)})
+    want = {(end, tag, *(counts[size].get((end, tag), 0) for size in counts), *(ranks.get((end, tag, size)) for size in counts))
+            for end, tag, _ in ranks}
+    got = [(plain.micros(row[0]), *row[1:]) for row in post_streams.trending_spans(spark, root).collect()]
+    assert set(got) == want and len(got) == len(want)
+
+
 def test_batch_tfidf_stream_resumes(spark, sf001, fresh_work):
     landing = tempfile.mkdtemp(prefix="landing-")
     _land(landing, "stopwords", _typed(sf001, "stopwords"), 0)
