@@ -64,6 +64,12 @@ def sentences(col: Column | str) -> Column:
     return F.filter(trimmed, lambda p: p != "")
 
 
+def longest_sentence(col: Column | str) -> Column:
+    """The sentence with the most characters, the first of equals; null if there is none."""
+    sized = F.transform(sentences(col), lambda s, i: F.struct(F.length(s).alias("n"), (-i).alias("i"), s.alias("s")))
+    return F.array_max(sized)["s"]
+
+
 def ws_tokens(col: Column | str) -> Column:
     """Tokens separated by runs of white space (the input is already trimmed)."""
     return F.split(_c(col), r"\s+", -1)

@@ -1,5 +1,5 @@
 """Batch jobs over the post feed: hashtags, keyword filters, TF-IDF of posts,
-word embeddings and sentence sentiment.
+word embeddings, sentence sentiment and reply threads.
 
 Posts can be delivered more than once; "each post once" means its first
 delivery (earliest ``received_at``).
@@ -17,8 +17,8 @@ from kestrel.functions.text import sentences, space_split, space_tokens
 from kestrel.functions.vectors import dot, norm
 from kestrel.operators import hashtags as tags_ops
 from kestrel.operators.text import NUM_SLOTS
-from kestrel.plans.reviews import fit_or_load_polarity_model
-from kestrel.session import job_dir, path_exists
+from kestrel.plans.sentiment import CLASSES, classify_sentences, sentiment_model
+from kestrel.session import cut_lineage, job_dir, path_exists
 from kestrel.tables import read_table, table_path
 
 DEFAULT_KEYWORDS = ("boufuzi", "#naika")
@@ -115,36 +115,53 @@ def word_synonyms(spark: SparkSession, root: str, word: str | None = None, k: in
     return best.select(F.row_number().over(order).cast("int").alias("rank"), "word", "similarity")
 
 
-# Five sentiment classes by the positive-class posterior of the review polarity model.
-SENTIMENT_CUTS = (0.2, 0.4, 0.6, 0.8)
-SENTIMENT_CLASS_NAMES = ("very negative", "negative", "neutral", "positive", "very positive")
+def post_sentence_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Five-class sentiment of each sentence of each post, by the model of rated sentences."""
+    split = _documents(spark, root).select("post_id", F.posexplode(sentences("text")).alias("sent_pos", "sentence"))
+    scored = classify_sentences(sentiment_model(spark, root), split)
+    names = F.array(*[F.lit(name) for name in CLASSES])
+    return scored.select("post_id", F.col("sent_pos").cast("int"), "sentence", F.col("predicted").alias("sentiment"),
+                         F.element_at(names, F.col("predicted") + 1).alias("sentiment_label"))
 
 
-def post_sentence_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    """Five-class sentiment of each sentence of each post.
+def thread_roots(links: DataFrame) -> DataFrame:
+    """``post_id, thread`` of posts and the posts they reply to, from ``links(post_id, reply_to)``.
 
-    Sentences are scored by the review polarity model (TF-IDF naive Bayes);
-    the posterior probability of "positive" is cut at 0.2, 0.4, 0.6 and 0.8
-    into very negative, negative, neutral, positive and very positive.  The
-    classes are learned from review polarity, not from sentence labels.
+    Every post replies to one other at most, so following replies ends in a first
+    post or goes round in a circle.  Each pass doubles the steps that are followed;
+    chains of n replies take log2(n) passes.  ``thread`` is the smallest id among the
+    first post or the circle.
     """
-    model = fit_or_load_polarity_model(spark, root, use_idf=True)
-    docs = _documents(spark, root)
-    sents = docs.select("post_id", F.posexplode(sentences("text")).alias("sent_pos", "sentence"))
-    key = ["post_id", "sent_pos"]
-    scores = model.scores(sents, key, "sentence")
-    pivot = scores.groupBy(*key).agg(
-        F.max(F.when(F.col("label") == "positive", F.col("score"))).alias("_pos"),
-        F.max(F.when(F.col("label") == "negative", F.col("score"))).alias("_neg"))
-    p_pos = 1 / (1 + F.exp(F.col("_neg") - F.col("_pos")))
-    cls = F.lit(0)
-    for cut in SENTIMENT_CUTS:
-        cls = cls + F.when(p_pos >= cut, 1).otherwise(0)
-    names = F.array(*[F.lit(n) for n in SENTIMENT_CLASS_NAMES])
-    return (sents.join(pivot, key)
-            .select("post_id", F.col("sent_pos").cast("int"), "sentence",
-                    p_pos.alias("p_positive"), cls.cast("int").alias("sentiment"))
-            .withColumn("sentiment_label", F.element_at(names, F.col("sentiment") + 1)))
+    ends = links.select("reply_to").distinct().join(links.select(F.col("post_id").alias("reply_to")), "reply_to", "left_anti")
+    steps = cut_lineage(links.select("post_id", F.col("reply_to").alias("at"), F.least("post_id", "reply_to").alias("least"))
+                        .union(ends.select("reply_to", "reply_to", "reply_to")))
+    size, followed = steps.count(), 1
+    while True:
+        ahead = steps.select(F.col("post_id").alias("at"), F.col("at").alias("next"), F.col("least").alias("least_next"))
+        moved = steps.join(ahead, "at").select("post_id", F.col("next").alias("at"), F.least("least", "least_next").alias("least"), "next", F.col("at").alias("was"))
+        moved, followed = cut_lineage(moved), 2 * followed
+        steps = moved.select("post_id", "at", "least")
+        if followed > size or not moved.where("next != was").limit(1).count():
+            break
+    # A circle's smallest id is what its own posts have met.
+    met = steps.select(F.col("post_id").alias("at"), F.col("least").alias("thread"))
+    return steps.join(met, "at").select("post_id", "thread")
+
+
+def post_threads(spark: SparkSession, root: str) -> DataFrame:
+    """Size, authors and duration of every conversation: posts joined by replies.
+
+    A post that others reply to but that is missing joins them without being counted.
+    """
+    firsts = tags_ops.first_deliveries(posts(spark, root).select("post_id", "received_at", "created_at", "author", "reply_to"))
+    firsts = cut_lineage(firsts.drop("received_at"))
+    roots = thread_roots(firsts.where("reply_to is not null").select("post_id", "reply_to"))
+    # Distinct authors are counted in two steps, so that a huge thread spreads over tasks.
+    by_author = firsts.join(roots, "post_id").groupBy("thread", "author").agg(
+        F.count("*").alias("n"), F.min("post_id").alias("first"), F.min("created_at").alias("began"), F.max("created_at").alias("ended"))
+    return by_author.groupBy("thread").agg(
+        F.min("first").alias("thread_id"), F.sum("n").alias("n_posts"), F.count("*").alias("n_authors"),
+        F.min("began").alias("started_at"), F.max("ended").alias("last_at")).where("n_posts > 1").drop("thread")
 
 
 def post_language_share(spark: SparkSession, root: str, window: str = "10 minutes") -> DataFrame:
