@@ -1,68 +1,72 @@
 """Fisher discriminant projection (PCA, then linear discriminant analysis).
 
-The data stay distributed: principal components come from ``ml.feature.PCA``
-and the scatter matrices from aggregations over the projected rows.  Only the
-small r x r eigenproblem (r principal components) is solved on the driver.
+The scatter matrices come from distributed products of the rows, and of the class
+means, with themselves.  The driver holds a few matrices as wide as the vectors
+are long, whatever the numbers of rows and classes.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.feature import PCA
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from kestrel.functions.vectors import dot
 from kestrel.session import cut_lineage
+from kestrel.shipping import ship_by_value
 
-MAX_PCA_DIMS = 100
 RIDGE = 1e-6
 
 
-def _project(col: str, basis: np.ndarray) -> Column:
-    """Rows of ``basis`` (m x r) as literal vectors dotted with the array column."""
-    return F.array(*[dot(col, F.array(*[F.lit(float(v)) for v in row])) for row in basis])
+def _gram(rows: DataFrame, vector: str) -> np.ndarray:
+    """Sum over all rows of the vector times itself."""
+    plain = MLUtils.convertVectorColumnsFromML(rows.select(vector), vector)
+    return RowMatrix(plain).computeGramianMatrix().toArray()
 
 
-def _scatter(rows: DataFrame, col: str, dim: int) -> np.ndarray:
-    x = F.col(col)
-    aggs = [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(dim) for j in range(i, dim)]
-    row = rows.agg(*aggs).first()
-    out = np.zeros((dim, dim))
-    for i in range(dim):
-        for j in range(i, dim):
-            out[i, j] = out[j, i] = row[f"p{i}_{j}"] or 0.0
-    return out
+def discriminant_basis(train: DataFrame, features: str, label: str) -> np.ndarray:
+    """Columns that project vectors to at most C-1 dimensions, for C classes."""
+    rows = cut_lineage(train.select(F.col(label).alias("label"), array_to_vector(features).alias("vector")))
+    means = cut_lineage(rows.groupBy("label").agg(F.count("*").alias("n"), Summarizer.mean(F.col("vector")).alias("mean")))
+    size = means.agg(F.sum("n").alias("n"), F.count("*").alias("classes")).first()
+    scaled = means.select(array_to_vector(F.transform(vector_to_array("mean"), lambda x: x * F.sqrt("n"))).alias("vector"))
+    centre = rows.agg(Summarizer.mean(F.col("vector"))).first()[0].toArray()
+    centres, middle = _gram(scaled, "vector"), size["n"] * np.outer(centre, centre)
+    every = _gram(rows, "vector")
+    within, between = every - centres, centres - middle
+    kept = max(1, min(size["n"] - size["classes"], len(centre)))
+    _, axes = np.linalg.eigh(every - middle)
+    axes = axes[:, ::-1][:, :kept]  # principal components, largest variance first
+    within, between = axes.T @ within @ axes, axes.T @ between @ axes
+    within += RIDGE * (np.trace(within) / kept + 1.0) * np.eye(kept)
+    values, vectors = np.linalg.eig(np.linalg.solve(within, between))
+    order = np.argsort(-values.real, kind="stable")
+    return axes @ vectors.real[:, order[:max(1, min(size["classes"] - 1, kept))]]
 
 
 def fisher_project(data: DataFrame, train_filter: Column, features: str = "pixels",
                    label: str = "label_name") -> DataFrame:
-    """Add ``fisher``: each row projected to at most C-1 discriminant dimensions.
+    """Replace ``features`` by ``fisher``: each row projected to at most C-1 discriminant dimensions.
 
     ``train_filter`` selects the rows the projection is fitted on.
     """
-    train = data.where(train_filter)
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(label).alias("c")).first()
-    n, c = stats["n"], stats["c"]
-    dim = len(data.select(features).first()[0])
-    r = int(max(1, min(n - c, dim, MAX_PCA_DIMS)))
-    vec = data.withColumn("_v", array_to_vector(features))
-    pca = PCA(k=r, inputCol="_v", outputCol="_p").fit(vec.where(train_filter))
-    projected = pca.transform(vec).withColumn("_y", vector_to_array("_p")).drop("_v", "_p")
-    projected = cut_lineage(projected)
-    tr = projected.where(train_filter)
-    means_rows = (tr.groupBy(label).agg(F.count(F.lit(1)).alias("_n"),
-                                       *[F.avg(F.col("_y")[i]).alias(f"m{i}") for i in range(r)])
-                  .collect())
-    means = {row[label]: (row["_n"], np.array([row[f"m{i}"] for i in range(r)])) for row in means_rows}
-    total = sum(cnt for cnt, _ in means.values())
-    overall = sum(cnt * m for cnt, m in means.values()) / total
-    between = sum(cnt * np.outer(m - overall, m - overall) for cnt, m in means.values())
-    within = _scatter(tr, "_y", r) - sum(cnt * np.outer(m, m) for cnt, m in means.values())
-    within = within + RIDGE * (np.trace(within) / r + 1.0) * np.eye(r)
-    values, vectors = np.linalg.eig(np.linalg.solve(within, between))
-    order = np.argsort(-values.real, kind="stable")
-    m = max(1, min(len(means) - 1, r))
-    basis = vectors.real[:, order[:m]].T
-    return projected.withColumn("fisher", _project("_y", basis)).drop("_y")
+    basis = discriminant_basis(data.where(train_filter), features, label)
+
+    def project(batches):
+        for batch in batches:
+            if batch.num_rows:
+                column = batch.column(features)
+                found = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1) @ basis
+                yield pa.record_batch([*(batch.column(name) for name in rest), pa.array(list(found), pa.list_(pa.float64()))], names=[*rest, "fisher"])
+
+    rest = [name for name in data.columns if name != features]
+    schema = StructType([data.schema[name] for name in rest]).add("fisher", ArrayType(DoubleType()))
+    return cut_lineage(data.mapInArrow(project, schema))
+
+
+ship_by_value(__name__)

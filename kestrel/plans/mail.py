@@ -38,9 +38,10 @@ def spam_ham_union(spark: SparkSession, root: str) -> DataFrame:
 def hashed_count_vector(text_col: str, num_slots: int = SPAM_SLOTS) -> Column:
     """Dense counts of space-split tokens per hashed slot, as an ML vector."""
     slots = F.transform(space_tokens(text_col), lambda t: hashed_slot(t, num_slots))
-    counts = F.transform(F.sequence(F.lit(0), F.lit(num_slots - 1)),
-                         lambda i: F.size(F.filter(slots, lambda s: s == i)).cast("double"))
-    return array_to_vector(counts)
+    count = lambda own: F.transform(F.sequence(F.lit(0), F.lit(num_slots - 1)),
+                                    lambda i: F.size(F.filter(own, lambda s: s == i)).cast("double"))
+    # As an element of an outer array the slots are computed once, not for every count.
+    return array_to_vector(F.transform(F.array(slots), count)[0])
 
 
 def spam_model_dir(spark: SparkSession, root: str) -> str:

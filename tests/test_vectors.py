@@ -4,9 +4,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
-from kestrel.operators.vectors import keyed_split, nearest_match
+from kestrel.functions.vectors import sparse_vector
+from kestrel.operators.fisher import fisher_project
+from kestrel.operators.vectors import cell_visits, corpus_cells, keyed_split, nearest_match
 from kestrel.plans import images, vectors
+from kestrel.streaming import images as image_streams
 from kestrel.streaming import points
 from tests import plain
 
@@ -93,11 +98,60 @@ def test_nearest_match_ties_and_duplicates(spark):
     queries = [("q", 1, [0.0, 0.0]), ("q", 2, [1.0, 0.0]), ("q", 3, [99.0, 99.0]), ("q", 4, [0.0, 5.0])]
     schema = "path string, line_no bigint, features array<double>"
     got = nearest_match(spark.createDataFrame(queries, schema), spark.createDataFrame(corpus, schema),
-                        ["path", "line_no"], ["path", "line_no"], num_pivots=2).collect()
+                        ["path", "line_no"], ["path", "line_no"]).collect()
     result = {r.line_no: (r.match.line_no, round(r.distance, 9)) for r in got}
     assert result == {1: (1, 0.0), 2: (1, 1.0), 3: (5, round(math.sqrt(2), 9)), 4: (1, 5.0)}
 
 
+def test_nearest_match_visits_a_falling_share_of_pairs(spark):
+    """Made-up clusters: the more rows the corpus has, the smaller the share that a query is compared with."""
+    draw, shares = np.random.default_rng(4), []
+    centres = draw.normal(0, 10, (60, 6))
+    make = lambda n: [(i, (centres[i % 60] + draw.normal(0, 1, 6)).tolist()) for i in range(n)]
+    asked = make(200)
+    queries = spark.createDataFrame(asked, "id long, features array<double>")
+    for size in (400, 6400):
+        rows = make(size) + [(10**6 + i, [1.0] * 6) for i in range(size)]  # half are copies of one point
+        corpus = spark.createDataFrame(rows, "id long, features array<double>")
+        cells = corpus_cells(corpus, ["id"])
+        sizes = cells.rows.groupBy("cell").count()
+        _, visits = cell_visits(queries.select(F.struct("id").alias("key"), F.col("features").alias("vector")), cells)
+        shares.append(visits.join(sizes, "cell").agg(F.sum("count")).first()[0] / len(rows) / len(asked))
+        points = np.array([x for _, x in rows])
+        want = {i: float(np.sqrt(((points - x) ** 2).sum(1).min())) for i, x in asked}
+        got = {row.id: row.distance for row in nearest_match(queries, corpus, ["id"], ["id"]).collect()}
+        assert got == pytest.approx(want)
+    assert shares[1] < shares[0] / 2 and shares[1] < 0.05
+
+
+def test_sparse_vectors_equal_dense_ones(spark):
+    rows = spark.createDataFrame([([0, 3], [0.1, -2e-17]), ([], [])], "i array<int>, v array<double>")
+    assert [row[0] for row in rows.select(sparse_vector(5, "i", "v")).collect()] == [Vectors.sparse(5, [0, 3], [0.1, -2e-17]), Vectors.sparse(5, [], [])]
+
+
+def test_fisher_dimensions_follow_the_classes(spark):
+    """130 made-up persons, more than any fixed number of components would tell apart."""
+    draw = np.random.default_rng(6)
+    faces = draw.normal(0, 1, (130, 140))
+    rows = [(f"{i}", j, (faces[i] + draw.normal(0, 0.3, 140)).tolist()) for i in range(130) for j in range(4)]
+    data = spark.createDataFrame(rows, "label_name string, copy int, pixels array<double>")
+    found = fisher_project(data, F.col("copy") > 0).collect()
+    assert {len(row.fisher) for row in found} == {129}
+    known, labels = np.array([row.fisher for row in found if row.copy]), [row.label_name for row in found if row.copy]
+    right = [labels[int(((known - row.fisher) ** 2).sum(1).argmin())] == row.label_name for row in found if not row.copy]
+    assert np.mean(right) > 0.95
+
+
+def test_payload_images_keep_their_path(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/images.parquet").write.parquet(f"{tmp_path}/images.parquet")
+    lines = spark.read.parquet(f"{sf001}/file_lines.parquet").where("path like 'incoming/%'")
+    lines.withColumn("path", F.concat("path", F.lit("#7#x"))).write.parquet(f"{tmp_path}/file_lines.parquet")
+    rows = image_streams.stream_image_classification(spark, str(tmp_path)).collect()
+    sent = {(row.path + "#7#x", row.line_no) for row in vectors.payload_decode(spark, sf001).collect()}
+    classes = {row.label_name for row in images.image_scan(spark, sf001).collect() if row.kind == "texture"}
+    assert 0 < len(rows) == len({(row.path, row.line_no) for row in rows} & sent) and {row.predicted for row in rows} <= classes
+
+
 def test_pca_matches_numpy(spark, sf001):
     rows = np.array([r.features for r in vectors.dense_vector_parse(spark, sf001).collect() if r.role == "corpus"])
     cov = np.cov(rows, rowvar=False, ddof=1)
@@ -155,7 +209,7 @@ def test_keyed_split_and_vector_bayes(spark, sf001):
 def test_linear_svm_auc(spark, sf001):
     got = vectors.linear_svm_auc(spark, sf001).first()
     assert got.n_train + got.n_test == vectors.libsvm_parse(spark, sf001).count()
-    assert 0.0 <= got.auc <= 1.0
+    assert 0.6 < got.auc <= 1.0
 
 
 def test_streaming_kmeans_law(spark, sf001):
