@@ -13,20 +13,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from kestrel.session import cut_lineage
 from kestrel.sources.ratings import parse_rating_feed
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``path, line_no, line``: one row per line of every file, empty lines included.
 
-    Line numbers are 1-based within each file; rows of a file keep their read
-    order through a monotonically increasing id.
+    Line numbers are 1-based within each file.  A large file is read in blocks by
+    many tasks: each numbers its own lines, and the counts of the blocks before it
+    say where it begins.  The lines are stored once, so that blocks stay the same
+    when executors come and go.
     """
-    raw = spark.read.text(path).select(F.col("_metadata.file_path").alias("path"),
-                                       F.col("value").alias("line"),
-                                       F.monotonically_increasing_id().alias("_order"))
-    per_file = Window.partitionBy("path").orderBy("_order")
-    return raw.select("path", F.row_number().over(per_file).cast("long").alias("line_no"), "line")
+    block = F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
+    # Within a task the ids ascend line by line, so a line's place in its block is the distance to the block's first id.
+    lines = cut_lineage(spark.read.text(path).select(block.alias("block"), F.col("value").alias("line"), F.monotonically_increasing_id().alias("id")))
+    blocks = lines.groupBy("block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("block.path").orderBy("block.start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("block", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    return lines.join(offsets, "block").select(
+        F.col("block.path").alias("path"), (F.col("id") - F.col("first") + F.col("offset") + 1).alias("line_no"), "line")
 
 
 def read_ratings_text(spark: SparkSession, path: str, sep: str = "::") -> tuple[DataFrame, DataFrame]:

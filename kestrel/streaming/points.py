@@ -106,10 +106,10 @@ def streaming_kmeans_job(spark: SparkSession, root: str, k: int = 3, half_life:
                          seed: int = 11) -> str:
     """Run the k-means stream over the landed point files; returns its folder.
 
-    Within a micro-batch the k centres are carried on the driver from one
-    batch number to the next (they are k x d numbers); each batch number
-    costs one aggregation and one small snapshot write, and the micro-batch's
-    assignments are written in one pass at the end.
+    Points are stored by batch number, so each update reads only its own.  The k
+    centres are carried on the driver from one batch number to the next (they are
+    k x d numbers); each costs one aggregation and one small snapshot write.  The
+    micro-batch's points then meet the snapshots of their batches in one join.
     """
     out = job_dir(spark, "streaming_kmeans", table_path(root, "file_lines"), k, half_life, seed,
                   stamp_inputs=False)
@@ -117,37 +117,28 @@ def streaming_kmeans_job(spark: SparkSession, root: str, k: int = 3, half_life:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col("reason").isNull()).select("path", "line_no", "batch", "features")
-        write_batch(new, f"{out}/points", batch_id)
+        write_batch(new.repartition("batch"), f"{out}/points", batch_id, "batch")
         points = read_batches(spark, f"{out}/points", before=batch_id + 1)
-        first = points.where(F.col("batch_id") == batch_id).agg(F.min("batch")).first()[0]
+        first = points and points.where(F.col("batch_id") == batch_id).agg(F.min("batch")).first()[0]
+        if first is None:
+            return
         # Shards of a batch may land apart: begin again at the earliest batch that received points.
-        valid = points.where(F.col("batch") >= F.lit(first)).drop("batch_id").persist()
-        numbers = sorted(r["batch"] for r in valid.select("batch").distinct().collect())
-        before, state = _state_before(spark, f"{out}/centres", first) if numbers else (None, None)
-        per_batch = {}
-        for number in numbers:
-            pts = valid.where(F.col("batch") == number)
+        points = points.where(F.col("batch") >= F.lit(first)).drop("batch_id")
+        before, state = _state_before(spark, f"{out}/centres", first)
+        for number in sorted(row["batch"] for row in points.select("batch").distinct().collect()):
+            own = points.where(F.col("batch") == number)
             if state is None:
-                state = [(i, c, 0.0) for i, c in enumerate(initial_centres(pts, k, seed))]
-            if not state:
-                continue
-            state = update_centres(pts, state, decay ** (number - before if before is not None else 1))
+                state = [(i, c, 0.0) for i, c in enumerate(initial_centres(own, k, seed))]
+            state = update_centres(own, state, decay ** (number - before if before is not None else 1))
             before = number
-            snapshot = spark.createDataFrame([(c, v, w) for c, v, w in state],
-                                             "cluster int, centre array<double>, weight double")
+            snapshot = spark.createDataFrame(state, "cluster int, centre array<double>, weight double")
             snapshot.coalesce(1).write.mode("overwrite").parquet(f"{out}/centres/batch={number}")
-            per_batch[number] = state
-        if per_batch:
-            cluster = F.lit(None).cast("int")
-            for number, rows in per_batch.items():
-                ids = F.array(*[F.lit(c) for c, _, _ in rows])
-                cluster = F.when(F.col("batch") == number,
-                                 F.element_at(ids, nearest_of([v for _, v, _ in rows]) + 1)).otherwise(cluster)
-            assigned = valid.where(F.col("batch").isin(list(per_batch))).select(
-                "path", "line_no", "batch", cluster.alias("cluster"))
-            (assigned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch").parquet(f"{out}/assignments"))
-        valid.unpersist()
+        centres = _stored_centres(spark, f"{out}/centres").where(F.col("batch") >= F.lit(first)).groupBy("batch").agg(
+            F.collect_list(F.struct("cluster", "centre")).alias("centres"))
+        nearest = F.array_min(F.transform("centres", lambda c: F.struct(
+            squared_distance("features", c["centre"]).alias("d"), c["cluster"].alias("cluster"))))["cluster"]
+        (points.join(centres, "batch").select("path", "line_no", "batch", nearest.alias("cluster"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out}/assignments"))
 
     run_available(_point_stream(spark, root), process, f"{out}/checkpoint")
     return out

@@ -28,6 +28,23 @@ def test_read_lines_keeps_empty_lines(spark):
     assert got == [("a.txt", 1, "first"), ("a.txt", 2, ""), ("a.txt", 3, "third  spaced"), ("b.txt", 1, "only")]
 
 
+def test_a_large_file_is_numbered_in_blocks(spark):
+    folder = tempfile.mkdtemp(prefix="blocks-")
+    content = [f"line {i} " + "x" * (i % 50) for i in range(3000)]
+    _write(f"{folder}/big.txt", "\n".join(content))
+    _write(f"{folder}/small.txt", "a\nb")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        rows = files.read_lines(spark, folder)
+        found = rows.collect()
+        tasks = spark.read.text(folder).rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks > 10
+    assert sorted((row.line_no, row.line) for row in found if row.path.endswith("big.txt")) == list(enumerate(content, 1))
+    assert sorted((row.line_no, row.line) for row in found if row.path.endswith("small.txt")) == [(1, "a"), (2, "b")]
+
+
 def test_ratings_and_items_text(spark):
     folder = tempfile.mkdtemp(prefix="ratings-")
     _write(f"{folder}/ratings.dat", "1::10::4.5::1700000000\n2::11::3\n0::12::?::1::Title\nbad line\n")
