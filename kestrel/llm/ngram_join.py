@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
+from kestrel.llm.repeated_rows import other_columns
 from kestrel.llm.scratch import Scratch
 from kestrel.llm.sorted_groups import sorted_groups
 from kestrel.llm.words import mix, shingle_sets
@@ -232,11 +233,12 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     Documents without words all stay; of fully repeated ``doc_id`` and ``text``
     one row stays.
     """
-    kept = ngram_classes(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    keyed = docs.withColumn("_text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    same = keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_text_key"] == kept["_key"])
-    row = F.row_number().over(Window.partitionBy("_key", "_id").orderBy("_key"))
-    return keyed.join(kept, same).withColumn("_row", row).where("_row = 1").select(*docs.columns)
+    kept = ngram_classes(docs).where("kept").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
+    names, numbered = docs.columns, docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    column = lambda name: F.col(f"c{names.index(name)}")
+    same = column("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64(F.coalesce(column("text"), F.lit(""))) == F.col("key"))
+    row = F.row_number().over(Window.partitionBy("key", "id").orderBy(other_columns(numbered, names)))
+    return numbered.join(kept, same).withColumn("row", row).where("row = 1").select(numbered.columns).toDF(*names)
 
 
 ship_by_value(__name__)

@@ -32,7 +32,7 @@ from kestrel.shipping import ship_by_value
 WINDOW = 20
 GRAM = 8
 GRAMS = WINDOW - GRAM + 1
-TAG_BITS = 20
+TAG_BITS = 32
 STEP = 0x9E3779B97F4A7C15 | 1
 PLACES = "key long, path long, doc long, at long, length long, loops long"
 
@@ -194,8 +194,10 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
     others.  Rows with equal ``doc_id`` and text are one document.
     """
     scratch = Scratch(docs.sparkSession, "repeated-spans")
-    doc = F.coalesce("doc_id", F.lit(-2**63))
-    tag = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(2**TAG_BITS - 1))
+    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    # Documents without an id get numbers of their own, below all usual ids.
+    doc = F.coalesce("doc_id", F.lit(-2**63) + F.shiftrightunsigned(key, 2))
+    tag = key.bitwiseAND(F.lit(2**TAG_BITS - 1))
     texts = docs.select(doc.alias("doc"), tag.alias("tag"), "text")
     paths = _repeated(texts.mapInArrow(_paths, PLACES), scratch)
     branching = _with_paths(texts, paths.where("kind = 1"), "inner")

@@ -2,12 +2,12 @@
 
 All steps are DataFrame functions.  Every document of a source is wanted the
 same number of times, usually not a whole one.  Its whole part is granted; the
-fractions of the source's documents, in order of size, meet in pairs.  A pair
-moves mass at random, without changing its sum or anyone's expectation, until
-one of the two is 0 or 1, and the other goes on.  Blocks of documents reduce to
-one open fraction each, blocks of blocks likewise, down to one per source.  So
-the number of copies drawn from any stretch of sizes is right to within one or
-two, and the words taken come close to the target.
+fractions of the source's documents, largest document first, meet in pairs.  A pair
+exchanges words at random, without changing their sum or anyone's expectation, until
+one of the two is taken or left out as a whole, and the other goes on.  Blocks of
+documents reduce to one open fraction each, blocks of blocks likewise, down to one
+per source.  So a source misses its target by part of one document, as a rule of a
+small one.
 """
 
 from __future__ import annotations
@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.host_quality import text_words
+from kestrel.llm.repeated_rows import other_columns
 from kestrel.llm.scratch import Scratch
 from kestrel.operators.common import dense_index
 
 MOST_COPIES = 3
 WEIGHTS = (1, 2, 3)
-ONE = 1 << 40
+STEPS = 1 << 40
 BLOCK = 256
 
 
@@ -46,30 +47,29 @@ def source_targets(sources: DataFrame, scratch: Scratch) -> DataFrame:
         full, share = now["full"], (now["all"] - now["fixed"]) / now["weight"]
 
 
-def _draw(level: int, seed: int, a: Column, b: Column, most: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), F.lit(level), a["at"], b["at"]), most)
-
-
 def _reduce(units: Column, level: int, seed: int) -> Column:
     """Let the units of a block meet one after the other: the open one, and the settled ones with their copies."""
-    settled = lambda unit, extra: F.struct(unit["row"].alias("row"), extra.cast("int").alias("extra"))
-    carry = lambda unit, mass: F.struct(unit["at"].alias("at"), mass.alias("mass"), unit["row"].alias("row"))
+    settled = lambda unit, extra: F.struct(unit["row"].alias("row"), F.lit(extra).cast("int").alias("extra"))
+    carry = lambda unit, share: F.struct(unit["at"].alias("at"), F.greatest(F.lit(0.0), F.least(F.lit(1.0), share)).alias("share"), unit["row"].alias("row"))
+    end = lambda open_unit, done: F.struct(open_unit.alias("open"), done.alias("settled"))
 
     def meet(done: Column, b: Column) -> Column:
         a = done["open"]
-        total = a["mass"] + b["mass"]
-        below = total < ONE
-        # Below one in sum, the loser gets nothing; else the winner gets a whole copy.
-        a_stays = F.when(below, _draw(level, seed, a, b, F.greatest(total, F.lit(1))) < a["mass"]).otherwise(
-            _draw(level, seed, a, b, F.greatest(2 * ONE - total, F.lit(1))) >= ONE - b["mass"])
-        rest = F.when(below, total).otherwise(total - ONE)
-        return F.struct(F.when(a_stays, carry(a, rest)).otherwise(carry(b, rest)).alias("open"),
-                        F.concat(done["settled"], F.array(F.when(a_stays, settled(b, ~below)).otherwise(settled(a, ~below)))).alias("settled"))
+        luck = F.pmod(F.xxhash64(F.lit(seed), F.lit(level), a["at"], b["at"]), F.lit(STEPS)) / STEPS
+        s, t = a["row"]["size"], b["row"]["size"]
+        # Words that can go from b to a, and from a to b, before one of them is whole.
+        gain, loss = F.least((1 - a["share"]) * s, b["share"] * t), F.least(a["share"] * s, (1 - b["share"]) * t)
+        pair = (F.when(t == 0, end(a, settled(b, (luck < b["share"]))))
+                .when(luck * (gain + loss) < loss, F.when(gain == (1 - a["share"]) * s, end(carry(b, b["share"] - gain / t), settled(a, 1)))
+                      .otherwise(end(carry(a, a["share"] + gain / s), settled(b, 0))))
+                .when(loss == a["share"] * s, end(carry(b, b["share"] + loss / t), settled(a, F.round(a["share"] - loss / s))))
+                .otherwise(end(carry(a, a["share"] - loss / s), settled(b, 1))))
+        # Named once, so that the pair is worked out once.
+        return F.transform(F.array(pair), lambda x: F.struct(x["open"].alias("open"), F.concat(done["settled"], F.array(x["settled"])).alias("settled")))[0]
 
     first = F.get(units, 0)
-    none = F.filter(F.array(settled(first, F.lit(0))), lambda x: F.lit(False))
-    start = F.struct(carry(first, first["mass"]).alias("open"), none.alias("settled"))
-    return F.aggregate(F.slice(units, 2, BLOCK), start, meet)
+    none = F.filter(F.array(settled(first, 0)), lambda x: F.lit(False))
+    return F.aggregate(F.slice(units, 2, BLOCK), end(carry(first, first["share"]), none), meet)
 
 
 def draw_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -88,22 +88,21 @@ def draw_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
     whole = F.floor(wanted + 1e-12)
     rows = (sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-            .withColumn("whole", whole.cast("int"))
-            .withColumn("mass", F.greatest(F.round((wanted - whole) * ONE), F.lit(0)).cast("long")))
-    ranked = dense_index(rows, ["source", "size", "doc_id", "text_key"], "at")
+            .withColumn("whole", whole.cast("int")).withColumn("share", F.greatest(wanted - whole, F.lit(0.0))))
+    ranked = dense_index(rows, ["source", F.col("size").desc(), "doc_id", "text_key"], "at")
     level, settled = 0, []
-    units = ranked.select("source", "at", "mass", F.struct(
+    units = ranked.select("source", "at", "share", F.struct(
         "doc_id", "size", "source_size", "target", "whole", "text_key").alias("row"))
     while True:
         blocks = (units.groupBy("source", F.floor(F.col("at") / BLOCK).alias("block"))
-                  .agg(F.sort_array(F.collect_list(F.struct("at", "mass", "row"))).alias("units")))
+                  .agg(F.sort_array(F.collect_list(F.struct("at", "share", "row"))).alias("units")))
         reduced = scratch.save(blocks.select("source", "block", _reduce(F.col("units"), level, seed).alias("done")))
         settled.append(reduced.select("source", F.explode("done.settled").alias("x")).select("source", "x.row.*", "x.extra"))
-        units = reduced.select("source", F.col("block").alias("at"), "done.open.mass", "done.open.row")
+        units = reduced.select("source", F.col("block").alias("at"), "done.open.share", "done.open.row")
         if not units.groupBy("source").count().where("count > 1").limit(1).count():
             break
         level += 1
-    last = F.pmod(F.xxhash64(F.lit(seed), "source", "row.doc_id"), F.lit(ONE)) < F.col("mass")
+    last = F.pmod(F.xxhash64(F.lit(seed), "source", "row.doc_id"), F.lit(STEPS)) / STEPS < F.col("share")
     decided = units.select("source", "row.*", last.cast("int").alias("extra"))
     for part in settled:
         decided = decided.union(part)
@@ -112,13 +111,14 @@ def draw_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The documents of the mix, unchanged, each as often as it is taken."""
-    key = ["_id", "_source", "_key"]
-    drawn = draw_copies(docs, seed).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_key").alias("_key")).agg(
-        F.sum("copies").alias("_copies"), F.count("*").alias("_rows"))
-    same = (docs["doc_id"].eqNullSafe(drawn["_id"]) & docs["source"].eqNullSafe(drawn["_source"])
-            & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == drawn["_key"]))
-    # Equal rows share their copies evenly.
-    row = F.row_number().over(Window.partitionBy(*key).orderBy("_key"))
-    copies = F.floor((F.col("_copies") + F.col("_rows") - row) / F.col("_rows")).cast("int")
-    return (docs.join(drawn.where("_copies > 0"), same).withColumn("_times", copies)
-            .withColumn("_time", F.explode(F.array_repeat(F.lit(1), F.col("_times")))).select(*docs.columns))
+    names, numbered = docs.columns, docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    column = lambda name: F.col(f"c{names.index(name)}")
+    drawn = draw_copies(docs, seed).groupBy(F.col("doc_id").alias("id"), F.col("source").alias("from"), F.col("text_key").alias("key")).agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("rows")).where("copies > 0")
+    same = (column("doc_id").eqNullSafe(F.col("id")) & column("source").eqNullSafe(F.col("from"))
+            & (F.xxhash64(F.coalesce(column("text"), F.lit(""))) == F.col("key")))
+    # Rows that repeat id, source and text share their copies evenly.
+    place = F.row_number().over(Window.partitionBy("id", "from", "key").orderBy(other_columns(numbered, names)))
+    times = F.floor((F.col("copies") + F.col("rows") - place) / F.col("rows")).cast("int")
+    taken = numbered.join(drawn, same).withColumn("times", times)
+    return taken.withColumn("time", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select(numbered.columns).toDF(*names)
