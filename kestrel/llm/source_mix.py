@@ -6,8 +6,8 @@ fractions of the source's documents, largest document first, meet in pairs.  A p
 exchanges words at random, without changing their sum or anyone's expectation, until
 one of the two is taken or left out as a whole, and the other goes on.  Blocks of
 documents reduce to one open fraction each, blocks of blocks likewise, down to one
-per source.  So a source misses its target by part of one document, as a rule of a
-small one.
+per source.  So a source misses its target by part of one document: a small one, unless
+the source has few documents or one that holds a large share of its words.
 """
 
 from __future__ import annotations
