@@ -110,3 +110,29 @@ seq AS (SELECT *, coalesce(lag(recall) OVER (ORDER BY score DESC), 0) AS r0,
                coalesce(lag(precision) OVER (ORDER BY score DESC), first(precision) OVER (ORDER BY score DESC)) AS p0
         FROM pts)
 SELECT CASE WHEN max(total) > 0 THEN sum((recall - r0) * (precision + p0) / 2) END AS auc FROM seq"""
+
+SIMILAR_MOVIES_SQL = """WITH likes AS (SELECT user_id, item_id FROM (""" + CLEAN + """) WHERE rating >= 4),
+fans AS (SELECT item_id, count(*) AS n FROM likes GROUP BY item_id),
+common AS (SELECT a.item_id, b.item_id AS similar_id, count(*) AS n
+  FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL),
+scored AS (SELECT c.item_id, c.similar_id, c.n / (x.n + y.n - c.n) AS similarity
+  FROM common c JOIN fans x ON x.item_id = c.item_id JOIN fans y ON y.item_id = c.similar_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_id)::INTEGER AS rank FROM scored),
+titles AS (SELECT item_id, min(title) AS title FROM movies GROUP BY item_id)
+SELECT r.item_id, rank, similar_id, title, similarity
+FROM ranked r JOIN titles t ON t.item_id = r.similar_id WHERE rank <= 50"""
+
+POPULAR_HIT_RATE_SQL = """WITH rows AS (""" + _SPLIT_CLEAN + """),
+personal AS (SELECT user_id, item_id FROM (""" + PERSONAL_POSITIVE_RATINGS_SQL + """)),
+seen AS (SELECT user_id, item_id FROM rows WHERE split <> 'test' UNION SELECT * FROM personal),
+trained AS (SELECT user_id FROM rows WHERE split = 'train' UNION SELECT user_id FROM personal),
+targets AS (SELECT user_id, item_id FROM rows WHERE split = 'test' AND rating >= 4 AND user_id IN (FROM trained)
+  AND (user_id, item_id) NOT IN (SELECT (user_id, item_id) FROM seen)),
+likes AS (SELECT item_id, count(*) AS n FROM rows WHERE split = 'train' AND rating >= 4 GROUP BY item_id),
+catalogue AS (SELECT item_id, coalesce(n, 0) AS n FROM (SELECT DISTINCT item_id FROM movies) LEFT JOIN likes USING (item_id)),
+lists AS (SELECT user_id, item_id FROM (SELECT DISTINCT user_id FROM targets) u CROSS JOIN catalogue c
+  ANTI JOIN seen USING (user_id, item_id)
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, item_id) <= 50),
+hits AS (SELECT count(*) AS n FROM targets JOIN lists USING (user_id, item_id))
+SELECT 'popular' AS method, count(DISTINCT user_id) AS n_users, count(*) AS n_targets, any_value(hits.n) AS n_hits,
+  any_value(hits.n) / count(*) AS hit_rate FROM targets CROSS JOIN hits"""
