@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.scratch import Scratch
 from kestrel.llm.words import text_bounds
 from kestrel.shipping import ship_by_value
 
 ORDER = 3
-LEAST_SHARE = 2e-6   # rarer byte sequences of a language are not kept: 500,000 a language at most
-LEAST_CONTEXT = 2e-5  # nor are contexts rarer than this: 50,000 a language and order at most
+LEAST_SHARE = 2e-6   # rarer byte sequences count towards escapes only: 500,000 a language and length are kept at most
+LEAST_CONTEXT = 2e-5  # the next shorter context stands for a rarer one: 50,000 a language and length are kept at most
 RUN_BYTES = 1 << 19
 UNKNOWN = "und"
 # Letters of lower-case ASCII and all bytes of longer characters; anything else is a gap between words.
@@ -48,7 +49,7 @@ def _folded_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray,
         part = FOLDED[data[offsets[first]:offsets[last]]]
         owner = np.repeat(np.arange(last - first), np.diff(offsets[first:last + 1]))
         keep = np.ones(len(part), bool)
-        keep[1:] = (part[1:] != 32) | (part[:-1] != 32)
+        keep[1:] = (part[1:] != 32) | (part[:-1] != 32) | (owner[1:] != owner[:-1])
         part, owner = part[keep], owner[keep]
         at = np.arange(len(part)) + ORDER * (owner + 1)
         padded = np.full(len(part) + ORDER * (last - first), 32, np.uint8)
@@ -72,63 +73,85 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                        "gram": (grams & np.uint64(2**32 - 1)).astype(np.int64), "n": counts})
 
 
-def learn_languages(labelled: DataFrame) -> Model:
+def _statistics(labelled: DataFrame, least_share: float, least_context: float) -> tuple[pa.Table, pa.Table]:
+    """What follows each context in each language, and how often and before how many bytes it stands.
+
+    ``size`` is the context's length; ``gram`` ends with the byte that follows.
+    All of ``labelled`` is counted before rare rows are left out.
+    """
+    scratch = Scratch(labelled.sparkSession, "languages")
+    counts = (labelled.where("lang is not null").select("text", "lang").mapInArrow(_count, "lang string, gram long, n long")
+              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    ends = F.array(*[F.struct(F.lit(size).alias("size"), F.col("gram").bitwiseAND(F.lit(256**(size + 1) - 1)).alias("gram"))
+                     for size in range(ORDER + 1)])
+    grams = scratch.save(counts.select("lang", "n", F.explode(ends).alias("end"))
+                         .groupBy("lang", "end.size", "end.gram").agg(F.sum("n").alias("n")))
+    totals = grams.where("size = 0").groupBy("lang").agg(F.sum("n").alias("total"))
+    contexts = scratch.save(grams.groupBy("lang", "size", F.shiftright("gram", 8).alias("context"))
+                            .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")))
+    often = contexts.join(totals, "lang").where(F.col("n") >= F.col("total") * least_context).select("size", "context").distinct()
+    tables = (grams.join(totals, "lang").where(F.col("n") >= F.col("total") * least_share).select("lang", "size", "gram", "n").toArrow(),
+              contexts.join(often, ["size", "context"], "left_semi").select("lang", "size", "context", "n", "kinds").toArrow())
+    scratch.drop(grams, contexts)
+    return tables
+
+
+def learn_languages(labelled: DataFrame, least_share: float = LEAST_SHARE, least_context: float = LEAST_CONTEXT) -> Model:
     """Count all of ``labelled(text, lang)`` and freeze the context trees.
 
-    The driver gets the byte sequences above ``LEAST_SHARE`` of their language.
+    The driver gets the contexts above ``least_context`` of some language, and the
+    byte sequences above ``least_share`` of theirs.  What follows a context too
+    rarely to be kept adds its count to the context's escape, so all probabilities
+    rest on all data.
     """
-    counts = labelled.where("lang is not null").select("text", "lang").mapInArrow(_count, "lang string, gram long, n long")
-    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    rows = counts.join(totals, "lang").where(F.col("n") >= F.col("total") * LEAST_SHARE).select("lang", "gram", "n").orderBy("lang", "gram").toArrow()
-    languages = sorted(set(rows["lang"].to_pylist()))
-    label = np.array([languages.index(x) for x in rows["lang"].to_pylist()], np.int64)
-    grams, n = rows["gram"].to_numpy(), rows["n"].to_numpy().astype(np.float64)
-    letters = np.stack([grams >> 8 * back & 255 for back in range(ORDER, -1, -1)], 1)
+    followers, contexts = _statistics(labelled, least_share, least_context)
+    languages = sorted(set(contexts["lang"].to_pylist()))
+    number = {name: i for i, name in enumerate(languages)}
+    label, label_of_context = (np.array([number[x] for x in table["lang"].to_pylist()], np.int64) for table in (followers, contexts))
+    length, grams, n = (followers[name].to_numpy() for name in ("size", "gram", "n"))
+    length_of_context, context, total, kinds = (contexts[name].to_numpy() for name in ("size", "context", "n", "kinds"))
+    seen = np.unique(np.concatenate([grams[length >= back] >> 8 * back & 255 for back in range(ORDER + 1)]
+                                    + [context[length_of_context > back] >> 8 * back & 255 for back in range(ORDER)]))
     codes = np.zeros(256, np.int64)
-    seen = np.unique(letters)
     codes[seen] = np.arange(1, len(seen) + 1)
-    letters, size = codes[letters], len(seen) + 1
+    size = len(seen) + 1
     states, tables = np.zeros((size,) * ORDER, np.int32), []
-    totals = np.bincount(label, n, len(languages))
-    shorter = np.full((1, size, len(languages)), 1 / size)
     for order in range(ORDER + 1):
-        context = np.zeros(len(n), np.int64)
-        for place in range(ORDER - order, ORDER):
-            context = context * size + letters[:, place]
-        known, row = np.unique(context, return_inverse=True)
-        often = np.zeros((len(known), len(languages)))
-        np.add.at(often, (row, label), n)
-        kept = np.flatnonzero((often >= totals * LEAST_CONTEXT).any(1))
-        place = np.full(len(known), -1)
-        place[kept] = np.arange(len(kept))
-        table = np.zeros((len(kept), size, len(languages)))
-        inside = place[row] >= 0
-        np.add.at(table, (place[row[inside]], letters[inside, ORDER], label[inside]), n[inside])
-        all_seen, kinds = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
-        digits = [known[kept] // size**back % size for back in range(order - 1, -1, -1)]
-        above = states[(0,) * (ORDER - order + 1) + tuple(digits[1:])] if order else np.zeros(len(kept), np.int64)
-        escape = np.where(all_seen > 0, kinds / np.maximum(all_seen + kinds, 1), 1.0)
-        parent = np.concatenate(tables)[above] if tables else shorter[above]
-        made = np.where(table > 0, table / np.maximum(all_seen + kinds, 1), escape * parent)
-        states[(slice(None),) * (ORDER - order) + tuple(digits)] = np.arange(len(kept)) + sum(map(len, tables))
-        tables.append(made)
+        here = length_of_context == order
+        known, row = np.unique(context[here], return_inverse=True)
+        often, different = np.zeros((2, len(known), 1, len(languages)))
+        often[row, 0, label_of_context[here]], different[row, 0, label_of_context[here]] = total[here], kinds[here]
+        here = np.flatnonzero(length == order)
+        here = here[np.isin(grams[here] >> 8, known)]
+        table = np.zeros((len(known), size, len(languages)))
+        table[np.searchsorted(known, grams[here] >> 8), codes[grams[here] & 255], label[here]] = n[here]
+        digits = [codes[known >> 8 * back & 255] for back in range(order - 1, -1, -1)]
+        parent = np.concatenate(tables)[states[(0,) * (ORDER - order + 1) + tuple(digits[1:])]] if order else 1 / size
+        whole = np.maximum(often + different, 1)
+        escape = np.where(often > 0, (different + often - table.sum(1, keepdims=True)) / whole, 1.0)
+        states[(slice(None),) * (ORDER - order) + tuple(digits)] = np.arange(len(known)) + sum(map(len, tables))
+        tables.append(np.where(table > 0, table / whole, escape * parent))
     return Model(languages, codes, states.ravel(), -np.log2(np.concatenate(tables)).astype(np.float32).reshape(-1, len(languages)))
 
 
-def _score(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def code_lengths(model: Model, texts: pa.Array) -> np.ndarray:
+    """Bits that each text takes in each language."""
     size = round(len(model.states) ** (1 / ORDER))
+    bits = np.zeros((len(texts), len(model.languages)))
+    for first, data, owner, at in _folded_runs(texts):
+        if len(at):
+            letters = model.codes[data]
+            context = (letters[at - 3] * size + letters[at - 2]) * size + letters[at - 1]
+            costs = model.costs[model.states[context].astype(np.int64) * size + letters[at]]
+            starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
+            bits[first + owner[starts]] = np.add.reduceat(costs, starts, axis=0, dtype=np.float64)
+    return bits
 
+
+def _score(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.zeros((batch.num_rows, len(model.languages)))
-            for first, data, owner, at in _folded_runs(batch.column("text")):
-                if len(at):
-                    letters = model.codes[data]
-                    context = (letters[at - 3] * size + letters[at - 2]) * size + letters[at - 1]
-                    costs = model.costs[model.states[context].astype(np.int64) * size + letters[at]]
-                    starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
-                    bits[first + owner[starts]] = np.add.reduceat(costs, starts, axis=0, dtype=np.float64)
+            bits = code_lengths(model, batch.column("text"))
             best = bits.argmin(1)
             score = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
             known = batch.column("letters").to_numpy(zero_copy_only=False)
