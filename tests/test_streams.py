@@ -88,6 +88,25 @@ def test_published_rankings_follow_late_posts(spark, fresh_work, tmp_path):
     assert {row.batch_id for row in spark.read.parquet(f"{folder}/rankings").collect()} == {0, 1}
 
 
+def test_rankings_of_a_feed_without_matching_posts(spark, fresh_work, tmp_path):
+    """Made-up posts: the first landing has no hashtag and no keyword, the second has both."""
+    def land(post_id, text):
+        row = spark.createDataFrame([(post_id, "a", "en", None, text)], "post_id long, author string, lang string, reply_to long, text string")
+        moment = F.timestamp_seconds(F.lit(100))
+        row.select("post_id", moment.alias("created_at"), moment.alias("received_at"), "author", "lang", "reply_to", "text").coalesce(
+            1).write.mode("append").parquet(f"{tmp_path}/posts.parquet")
+
+    jobs = [lambda: post_streams.keyword_trending_tags(spark, str(tmp_path), ("tea",)), lambda: post_streams.trending_tags(spark, str(tmp_path)),
+            lambda: post_streams.trending_spans(spark, str(tmp_path)), lambda: post_streams.windowed_tag_counts(spark, str(tmp_path))]
+    land(1, "nothing here")
+    empty = [job() for job in jobs]
+    assert [rows.count() for rows in empty] == [0] * 4
+    land(2, "tea #x")
+    for before, job in zip(empty, jobs):
+        rows = job()
+        assert {row.tag for row in rows.collect()} == {"#x"} and rows.dtypes == before.dtypes
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_trending_spans(spark, data_root, folder):
     root = f"{data_root}/{folder}"
