@@ -105,7 +105,7 @@ def near_words(counts: DataFrame) -> DataFrame:
     signed = counts.select("word", "n").mapInArrow(_sign, "key long, word string, n long")
     other = signed.select("key", F.col("word").alias("other"), F.col("n").alias("other_n"))
     near = F.levenshtein("word", "other", 1) == 1
-    pairs = signed.join(other, "key").where((F.col("word") < F.col("other")) & near).drop("key").distinct()
+    pairs = signed.join(other.hint("merge"), "key").where((F.col("word") < F.col("other")) & near).drop("key").distinct()
     return pairs.select("word", "other", "other_n").union(pairs.select("other", "word", "n"))
 
 
@@ -119,23 +119,25 @@ def spelling_forms(counts: DataFrame) -> DataFrame:
     distinct and not null.
     """
     scratch = Scratch(counts.sparkSession, "spelling-forms")
+    # Word tables compress well: sent whole to every task, a small file would fill the driver. They are merged instead.
+    merged = lambda words: words.hint("merge")
     counts = scratch.save(counts.select("word", "n"))
     best = F.min(F.struct((-F.col("other_n")).alias("n"), F.col("other").alias("word"))).alias("best")
     near = scratch.save(near_words(counts).groupBy("word").agg(F.count("*").alias("n_near"), best))
     taken = -F.col("best.n") >= LEAST_RATIO * F.col("n")
-    named = scratch.save(counts.join(near, "word", "left").select(
+    named = scratch.save(counts.join(merged(near), "word", "left").select(
         "word", "n", F.when(taken, F.col("best.word")).alias("form"), F.when(taken, -F.col("best.n")).alias("form_n"),
         F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near")))
     # A form occurs several times as often as its word, so chains are short; each pass doubles the steps taken.
     roots = scratch.save(named.where("form is not null").select("word", F.col("form").alias("root")))
     while True:
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        if not roots.join(ahead, "root", "left_semi").limit(1).count():
+        if not roots.join(merged(ahead), "root", "left_semi").limit(1).count():
             break
-        moved = scratch.save(roots.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root")))
+        moved = scratch.save(roots.join(merged(ahead), "root", "left").select("word", F.coalesce("next", "root").alias("root")))
         scratch.drop(roots)
         roots = moved
-    return named.join(roots, "word", "left").select(
+    return named.join(merged(roots), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 

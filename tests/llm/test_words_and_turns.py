@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from kestrel.llm.spelling_variants import count_words, spelling_forms
+from kestrel.llm.spelling_variants import count_words, near_words, spelling_forms
 from kestrel.llm.token_counts import count_tokens
 from kestrel.llm.turn_repair import repair_conversations, repair_reports
 from tests.llm.corpus import SCHEMA, documents, odd_rows
@@ -85,6 +85,14 @@ def test_spelling_forms_match_brute_force(spark):
     assert sum(row.form is not None for row in got) > 50 and any(row.root not in (row.word, row.form) for row in got)
 
 
+def test_words_to_compare_are_not_sent_to_every_task(spark, tmp_path):
+    """A few words in a small file have many signatures: the driver must not collect them."""
+    spark.createDataFrame([("letters", 9), ("leters", 5)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    near = near_words(spark.read.parquet(f"{tmp_path}/words"))
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(row) for row in near.collect()} == {("letters", "leters", 5), ("leters", "letters", 9)}
+
+
 def test_words_of_a_long_text_are_counted_whole(spark):
     text = "letter " * 400_000 + "b" * 2_000_000 + " another" * 5
     got = count_words(spark.createDataFrame([(text,)], "text string"), least_count=1).collect()
