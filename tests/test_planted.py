@@ -4,12 +4,13 @@ import datetime
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import space_tokens
 from kestrel.operators import hashtags, recommend
-from kestrel.operators.images import grey_pixels, patch_descriptors
+from kestrel.operators.images import HELD, _describe, grey_pixels, patch_descriptors
 from kestrel.operators.text import stop_word_list
 from kestrel.operators.text_classifier import fit_text_naive_bayes
 from kestrel.plans.reviews import longest_sentence_class, sentiment_label
@@ -91,6 +92,20 @@ def test_stripes_and_corrupt_image(spark):
     assert int(np.argmax(h)) != int(np.argmax(v))
 
 
+def test_descriptors_are_passed_on_in_small_tables():
+    size, n = 64, 100
+    pixels = np.random.default_rng(1).integers(0, 256, (n, size * size), np.uint8)
+    images = pa.record_batch({"path": [f"p{i}" for i in range(n)], "height": [size] * n, "width": [size] * n,
+                              "n_channels": [1] * n, "data": [row.tobytes() for row in pixels]})
+    tables = list(_describe(iter([images])))
+    one = patch_descriptors(grey_pixels(pixels[-1].tobytes(), size, size, 1))
+    assert sum(len(table) for table in tables) == n * len(one)
+    assert max(len(table) for table in tables) < HELD + len(one)
+    last = tables[-1].slice(len(tables[-1]) - len(one)).to_pydict()
+    assert last["path"] == [f"p{n - 1}"] * len(one) and last["desc_id"] == list(range(len(one)))
+    assert np.array_equal(last["descriptor"], one)
+
+
 def test_longest_sentence_rules(spark):
     # Made-up review texts.
     rows = [("a", "one two. three four."), ("b", ""), ("c", "aa bb cc dd ee ff gg!"), ("d", "x. yyyyy")]
