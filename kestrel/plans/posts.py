@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.hashing import hashed_slot
-from kestrel.functions.text import sentences, space_split, space_tokens
+from kestrel.functions.text import counted, sentences, space_split, space_tokens
 from kestrel.functions.vectors import dot, norm
 from kestrel.operators import hashtags as tags_ops
 from kestrel.operators.text import NUM_SLOTS
@@ -54,9 +54,9 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
 def post_tfidf(spark: SparkSession, root: str) -> DataFrame:
     """``post_id, slot, tf, idf, weight`` over raw space-split tokens."""
     docs = _documents(spark, root)
-    tokens = docs.select("post_id", F.explode(space_tokens("text")).alias("token"))
-    tf = (tokens.select("post_id", hashed_slot("token", NUM_SLOTS).alias("slot"))
-          .groupBy("post_id", "slot").agg(F.count(F.lit(1)).cast("double").alias("tf")))
+    slots = F.transform(space_tokens("text"), lambda token: hashed_slot(token, NUM_SLOTS))
+    tf = (docs.select("post_id", counted(slots).alias("_terms")).select("post_id", F.explode("_terms").alias("_t"))
+          .select("post_id", F.col("_t.item").alias("slot"), F.col("_t.n").cast("double").alias("tf")))
     n_docs = docs.agg(F.count(F.lit(1)).alias("_N"))
     idf = (tf.groupBy("slot").agg(F.count(F.lit(1)).alias("_df")).crossJoin(F.broadcast(n_docs))
            .select("slot", F.log((F.col("_N") + 1) / (F.col("_df") + 1)).alias("idf")))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import space_tokens
+from kestrel.functions.text import counted, space_tokens
 from kestrel.operators import hashtags, recommend
 from kestrel.operators.images import HELD, _describe, grey_pixels, patch_descriptors
 from kestrel.operators.text import stop_word_list
@@ -106,6 +106,12 @@ def test_descriptors_are_passed_on_in_small_tables():
     assert np.array_equal(last["descriptor"], one)
 
 
+def test_words_are_counted_in_their_row(spark):
+    rows = spark.createDataFrame([(1, ["b", "a", "b", "", "b"]), (2, []), (3, ["x"])], "id int, words array<string>")
+    found = {row.id: [tuple(x) for x in row.terms] for row in rows.select("id", counted("words").alias("terms")).collect()}
+    assert found == {1: [("", 1), ("a", 1), ("b", 3)], 2: [], 3: [("x", 1)]}
+
+
 def test_longest_sentence_rules(spark):
     # Made-up review texts.
     rows = [("a", "one two. three four."), ("b", ""), ("c", "aa bb cc dd ee ff gg!"), ("d", "x. yyyyy")]
