@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators.text_classifier import TextNaiveBayes
 from kestrel.plans import mail
 from kestrel.streaming import commands, points, scoring
 from kestrel.streaming import posts as post_streams
@@ -107,6 +108,14 @@ def test_rankings_of_a_feed_without_matching_posts(spark, fresh_work, tmp_path):
         assert {row.tag for row in rows.collect()} == {"#x"} and rows.dtypes == before.dtypes
 
 
+def test_scored_words_carry_no_text(spark, sf001, fresh_work, monkeypatch):
+    keys, predict = [], TextNaiveBayes.predict
+    monkeypatch.setattr(TextNaiveBayes, "predict", lambda self, docs, key, text: keys.append((docs, key)) or predict(self, docs, key, text))
+    scoring.post_polarity_stream(spark, sf001)
+    (docs, key), = keys
+    assert "text" not in key and {"post_id", "received_at"} < set(key) and "text" in docs.columns
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_trending_spans(spark, data_root, folder):
     root = f"{data_root}/{folder}"
