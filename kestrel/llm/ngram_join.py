@@ -8,7 +8,10 @@ the result is exact.  The method is a grouped prefix join:
    counted and rare first, then uncounted, then common.
 2. A document's prefix is its first fifth in that order, plus a few.  Documents
    with the same prefix and size form one group.  Linked documents must share
-   several prefix tokens, so only groups that do become candidate pairs.
+   several prefix tokens, so only groups that do become candidate pairs.  Short
+   documents need to share one token only, as many unrelated ones do by chance;
+   their groups are formed by an outline of the set, which also bounds how much
+   two sets have in common.
 3. Candidate pairs join groups into families.  Members of a family are expanded,
    one per distinct set, and compared by the sizes of their intersections.
 
@@ -39,7 +42,10 @@ COUNTED = np.uint64(int(0.4 * 2**64))
 RARE = 64
 MOST_COMMON = 1 << 20  # 8 MB of hashes: what is sent to every task
 SIZE_BITS = 26
+OUTLINE_BITS = 63 - SIZE_BITS
+OUTLINED = range(9, 80)  # smaller sets link to equal ones only, larger ones share two tokens or more
 BLOCK_SHINGLES = 200_000
+BLOCK_SETS = 1500
 SLICE = 4096
 
 
@@ -65,21 +71,35 @@ def _prefix(found: np.ndarray, common: np.ndarray, extra: int) -> tuple[np.ndarr
     return rare, rest
 
 
+def _outlined(sizes: np.ndarray) -> np.ndarray:
+    return (sizes >= OUTLINED.start) & (sizes < OUTLINED.stop)
+
+
+def _outline(found: np.ndarray) -> int:
+    """A bit per bucket of tokens: whether it holds an odd number of them.
+
+    Every bit in which two outlines differ stands for a token that only one set has.
+    """
+    odd = np.bincount((found % np.uint64(OUTLINE_BITS)).astype(np.int64), minlength=OUTLINE_BITS) & 1
+    return int(odd @ (1 << np.arange(OUTLINE_BITS)))
+
+
 def _describe(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sets, groups, rare, rest = [], [], [], [], []
+            sizes, sets, groups, outlines, rare, rest = [], [], [], [], [], []
             for found in shingle_sets(batch.column("text"), SHINGLE_WORDS):
                 first, other = _prefix(found, common, 1 + len(found) // 40)
                 sizes.append(len(found))
                 sets.append(mix(found ^ np.uint64(0x5BF0)).sum(dtype=np.uint64))
                 groups.append(mix(np.concatenate([first, other])).sum(dtype=np.uint64))
+                outlines.append(_outline(found) if len(found) in OUTLINED else 0)
                 rare.append(first)
                 rest.append(other)
             size = np.array(sizes, np.uint64)
             sets = mix(np.array(sets, np.uint64) + size)
-            groups = (mix(np.array(groups, np.uint64) + size) >> np.uint64(SIZE_BITS + 1) << np.uint64(SIZE_BITS)
-                      | np.minimum(size, np.uint64(2**SIZE_BITS - 1)))
+            groups = np.where(_outlined(size), np.array(outlines, np.uint64), mix(np.array(groups, np.uint64) + size) >> np.uint64(SIZE_BITS + 1))
+            groups = groups << np.uint64(SIZE_BITS) | np.minimum(size, np.uint64(2**SIZE_BITS - 1))
             lists = [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in tokens])]).astype(np.int32),
                                               np.concatenate(tokens).view(np.int64)) for tokens in (rare, rest)]
             yield pa.record_batch({
@@ -101,7 +121,12 @@ def _pairs(tokens: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
         at = at[tokens[at] == tokens[at + step]]
         a, b = sizes[at], sizes[at + step]
         fits = 5 * np.minimum(a, b) >= 4 * np.maximum(a, b)
-        found.append(np.stack([groups[at], groups[at + step]], 1)[fits])
+        one, other, both = groups[at[fits]], groups[at[fits] + step], (a + b)[fits]
+        short = np.flatnonzero(_outlined(a[fits]) & _outlined(b[fits]))
+        # Of the tokens of linked sets, a ninth at most is in one set only.
+        apart = np.bitwise_count((one[short] ^ other[short]) >> SIZE_BITS)
+        strange = short[9 * apart.astype(np.int64) > both[short]]
+        found.append(np.delete(np.stack([one, other], 1), strange, 0))
     pairs = np.concatenate([*found, np.zeros((0, 2), np.int64)])
     order = np.lexsort((pairs[:, 1], pairs[:, 0]))
     pairs = pairs[order]
@@ -201,7 +226,8 @@ def ngram_classes(docs: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("n_shingles").alias("n"))
             .join(families, "group", "left").select(F.coalesce("root", "group").alias("family"), "set_id", "row", "n"))
     sets = scratch.save(sets)
-    blocks = (sets.groupBy("family").agg(F.count("*").alias("sets"), F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = (sets.groupBy("family").agg(F.count("*").alias("sets"), F.ceil(F.greatest(
+        F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
               .where("sets > 1").select("family", "blocks"))
     wanted = sets.join(blocks, "family").select(
         F.col("row.doc_id").alias("id"), F.col("row.text_key").alias("key"), "family", "set_id", "blocks")
