@@ -166,11 +166,19 @@ def _encode(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
 def _decode(token: dict[int, bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = pa.array([token.get(i) for i in range(max(token) + 1)], pa.large_binary())
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
-                texts = [b"".join(map(token.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())).decode(errors="replace")
-                         for ids in part.column(part.num_columns - 1).to_pylist()]
+                packed = [ids or b"" for ids in part.column(part.num_columns - 1).to_pylist()]
+                # The tokens of all rows, one behind the other, are the bytes of their texts.
+                taken = spelled.take(pa.array(np.frombuffer(b"".join(packed), "<u4")))
+                if taken.null_count:
+                    raise ValueError("a token id is not in the vocabulary")
+                _, offsets, data = taken.buffers()
+                ends = np.frombuffer(offsets, np.int64)[np.cumsum([0, *[len(ids) // 4 for ids in packed]])].tolist()
+                data = memoryview(data or b"")
+                texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(ends, ends[1:])]
                 yield pa.record_batch([*part.columns[:-1], pa.array(texts, pa.string())], names=[*part.schema.names[:-1], "text"])
     return run
 
