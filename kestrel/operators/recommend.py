@@ -1,9 +1,10 @@
 """Collaborative filtering with explicit-feedback ALS, and top-k unseen items.
 
-Top-k of unseen items never scores or sorts every (user, item) pair: a user
-who has rated r catalogue items finds its k best unseen items among the k + r
-best items overall, so each user expands to k + r ranked positions that are
-joined to the ranked catalogue by position.
+Top-k of unseen items by a score that all users share never sorts every (user,
+item) pair: a user who has rated r catalogue items finds its k best unseen items
+among the k + r best items overall, so each user expands to k + r ranked positions
+that are joined to the ranked catalogue by position.  Scores that a model gives to
+each pair are compared in blocks of users and items.
 """
 
 from __future__ import annotations
@@ -11,12 +12,22 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.common import dense_index
 from kestrel.session import path_exists
+from kestrel.shipping import ship_by_value
+
+ship_by_value(__name__)
+
+USER_BLOCK = 1 << 15
+ITEM_BLOCK = 1 << 17
+USERS_AT_ONCE = 64  # with a full block of items their scores take 32 MB
+SCORE_BIN = 64
 
 
 @dataclass(frozen=True)
@@ -152,40 +163,66 @@ def top_unseen(users: DataFrame, ranked: DataFrame, rated: DataFrame, k: int,
             .select("user_id", F.col("rank").cast("int"), "item_id", score))
 
 
+def _best_unseen(k: int):
+    """Finds, for each user of a group, the ``k`` best of the group's items that the user has not rated."""
+    def best(users: pa.Table, items: pa.Table) -> pa.Table:
+        if not len(users) or not len(items):
+            return pa.table({"user_id": pa.array([], pa.int64()), "item_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        matrix = lambda rows: rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        items = items.sort_by("item_id")
+        ids, factors = items["item_id"].to_numpy(), matrix(items)
+        bins = -(-len(ids) // SCORE_BIN)
+        found = []
+        for start in range(0, len(users), USERS_AT_ONCE):
+            some = users.slice(start, USERS_AT_ONCE)
+            scores = np.full((len(some), bins * SCORE_BIN), -np.inf, np.float32)
+            scores[:, :len(ids)] = matrix(some) @ factors.T
+            rated = some["rated"].combine_chunks()
+            row, item = np.repeat(np.arange(len(some)), rated.value_lengths()), rated.flatten().to_numpy()
+            place = np.minimum(np.searchsorted(ids, item), len(ids) - 1)
+            known = ids[place] == item
+            scores[row[known], place[known]] = -np.inf
+            # The k best scores are no lower than the k-th highest of the bins' maxima.
+            binned = scores.reshape(len(some), bins, SCORE_BIN)
+            highest = binned.max(axis=2)
+            least = np.partition(highest, bins - k, axis=1)[:, bins - k] if bins > k else np.full(len(some), -np.inf, np.float32)
+            row, bin_ = np.nonzero(highest >= least[:, None])
+            at, place = np.nonzero((binned[row, bin_] >= least[row, None]) & (binned[row, bin_] > -np.inf))
+            row, place = row[at], bin_[at] * SCORE_BIN + place
+            order = np.lexsort((place, -scores[row, place], row))
+            row, place = row[order], place[order]
+            first = np.arange(len(row)) - np.searchsorted(row, row) < k
+            row, place = row[first], place[first]
+            found.append(pa.table({"user_id": some["user_id"].to_numpy()[row], "item_id": ids[place],
+                                   "score": scores[row, place].astype(np.float64)}))
+        return pa.concat_tables(found)
+    return best
+
+
 def recommend_unseen(model: RatingModel, users: DataFrame, rated: DataFrame, k: int,
                      catalogue: DataFrame) -> DataFrame:
     """Best ``k`` predicted catalogue items per user that the user has not rated.
 
-    A user who rated r items finds its answer among the model's top
-    k + r + (model items outside the catalogue).  Users are grouped into
-    power-of-two tiers of r, and each tier asks the model for the length its
-    largest member needs, so one heavy user does not lengthen every user's list.
-    Users unknown to the model get no rows.
+    Every user meets every item of the catalogue that the model knows, in blocks of
+    ``USER_BLOCK`` users and ``ITEM_BLOCK`` items.  A block passes on ``k`` items per
+    user, however many the user has rated.  Users unknown to the model get no rows.
     """
-    users = users.select("user_id").distinct().join(model.users, "user_id")
-    items = catalogue.select(F.col("item_id").cast("long")).distinct()
-    seen = rated.join(users, "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
-    tiered = (users.join(seen, "user_id", "left")
-              .withColumn("_tier", F.ceil(F.log2(F.greatest(F.coalesce(F.col("_r"), F.lit(0)), F.lit(1))))
-                          .cast("int")))
-    outside = model.items.join(items, "item_id", "left_anti").count()
-    tiers = sorted(r["_tier"] for r in tiered.select("_tier").distinct().collect())
-    parts = []
-    for tier in tiers:
-        members = tiered.where(F.col("_tier") == tier).select("user_code")
-        parts.append(model.als.recommendForUserSubset(members, k + (1 << tier) + int(outside)))
-    if not parts:
-        return users.select(F.col("user_id").cast("long"), F.lit(None).cast("int").alias("rank"),
-                            F.lit(None).cast("long").alias("item_id"),
-                            F.lit(None).cast("double").alias("score")).limit(0)
-    recs = parts[0]
-    for part in parts[1:]:
-        recs = recs.unionByName(part)
-    exploded = recs.select("user_code", F.explode("recommendations").alias("_rec"))
-    cands = (exploded.select("user_code", "_rec.item_code", F.col("_rec.rating").cast("double").alias("score"))
-             .join(model.users, "user_code").join(model.items, "item_code").select("user_id", "item_id", "score")
-             .join(items, "item_id", "left_semi")
-             .join(rated, ["user_id", "item_id"], "left_anti"))
+    block = lambda code, size: F.floor(F.col(code) / size).cast("int")
+    known = (model.items.join(catalogue.select(F.col("item_id").cast("long")).distinct(), "item_id", "left_semi")
+             .withColumn("_items", block("item_code", ITEM_BLOCK)))
+    users = users.select("user_id").distinct().join(model.users, "user_id").withColumn("_users", block("user_code", USER_BLOCK))
+    seen = (rated.join(users, "user_id", "left_semi").join(known, "item_id")
+            .groupBy("user_id", "_items").agg(F.collect_set(F.col("item_id").cast("long")).alias("rated")))
+    asking = (users.join(model.als.userFactors.withColumnRenamed("id", "user_code"), "user_code")
+              .crossJoin(F.broadcast(known.select("_items").distinct()))
+              .join(seen, ["user_id", "_items"], "left")
+              .select("_users", "_items", F.col("user_id").cast("long"), "features",
+                      F.coalesce("rated", F.array().cast("array<long>")).alias("rated")))
+    offered = (known.join(model.als.itemFactors.withColumnRenamed("id", "item_code"), "item_code")
+               .crossJoin(F.broadcast(users.select("_users").distinct()))
+               .select(F.col("_users").alias("_u"), F.col("_items").alias("_i"), "item_id", "features"))
+    best = (asking.groupBy("_users", "_items").cogroup(offered.groupBy("_u", "_i"))
+            .applyInArrow(_best_unseen(k), "user_id long, item_id long, score double"))
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
-    return (cands.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("user_id", F.col("rank").cast("int"), "item_id", "score"))

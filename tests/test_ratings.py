@@ -3,6 +3,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from kestrel.operators import recommend
@@ -288,3 +289,34 @@ def test_als_jobs(spark, sf001):
         items.sort()
         assert [x for x, _ in items] == list(range(1, len(items) + 1)) and len(items) <= 50
         assert all(a[1] >= b[1] for a, b in zip(items, items[1:]))
+
+
+def test_unseen_movies_come_from_all_blocks(spark, monkeypatch):
+    """Made-up ratings: users who rated much or little get the best of all other catalogue items."""
+    rows = [(u, 3 * i, float(1 + (u * i + u) % 5)) for u in range(12) for i in range(200) if u == 0 or (u + i) % (u + 1) == 0]
+    data = spark.createDataFrame(rows, "user_id long, item_id long, rating double").persist()
+    model, catalogue = recommend.fit_als(data, rank=2, max_iter=2, reg=0.1), range(0, 540, 3)
+    items = spark.createDataFrame([(i,) for i in catalogue], "item_id long")
+    users, rated = data.select("user_id").distinct(), {row[:2] for row in rows if row[1] % 2 == 0 or row[0] == 0}
+    scores = defaultdict(list)
+    for row in recommend.predict_pairs(model, users.crossJoin(items)).collect():
+        if (row.user_id, row.item_id) not in rated:
+            scores[row.user_id].append(row.prediction)
+    monkeypatch.setattr(recommend, "USER_BLOCK", 5)
+    monkeypatch.setattr(recommend, "ITEM_BLOCK", 150)
+    monkeypatch.setattr(recommend, "SCORE_BIN", 4)
+    found = recommend.recommend_unseen(model, users, spark.createDataFrame(list(rated), "user_id long, item_id long"), 7, items).collect()
+    got = defaultdict(list)
+    for row in sorted(found, key=lambda row: row.rank):
+        assert (row.user_id, row.item_id) not in rated and row.item_id in catalogue
+        got[row.user_id].append(row.score)
+    assert set(got) == set(range(1, 12))
+    for user, best in got.items():
+        assert best == pytest.approx(sorted(scores[user], reverse=True)[:7], abs=1e-5)
+
+
+def test_a_block_passes_on_no_more_than_is_asked_for():
+    users = pa.table({"user_id": [7, 8], "features": pa.array([[1.0], [1.0]], pa.list_(pa.float32())), "rated": pa.array([[1, 2, 99], []], pa.list_(pa.int64()))})
+    items = pa.table({"item_id": [4, 3, 2, 1], "features": pa.array([[5.0], [5.0], [9.0], [8.0]], pa.list_(pa.float32()))})
+    found = recommend._best_unseen(1)(users, items).to_pylist()
+    assert found == [{"user_id": 7, "item_id": 3, "score": 5.0}, {"user_id": 8, "item_id": 2, "score": 9.0}]
