@@ -24,6 +24,7 @@ from kestrel.streaming.runner import read_batches, run_available, write_batch
 from kestrel.tables import read_table_stream, table_path
 
 CENTRES_SCHEMA = "batch int, cluster int, centre array<double>, weight double"
+SNAPSHOT_ROWS = 3000
 
 
 def _point_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -108,8 +109,8 @@ def streaming_kmeans_job(spark: SparkSession, root: str, k: int = 3, half_life:
 
     Points are stored by batch number, so each update reads only its own.  The k
     centres are carried on the driver from one batch number to the next (they are
-    k x d numbers); each costs one aggregation and one small snapshot write.  The
-    micro-batch's points then meet the snapshots of their batches in one join.
+    k x d numbers); each costs one aggregation.  Their snapshots are written many at a
+    time.  The micro-batch's points then meet the snapshots of their batches in one join.
     """
     out = job_dir(spark, "streaming_kmeans", table_path(root, "file_lines"), k, half_life, seed,
                   stamp_inputs=False)
@@ -125,14 +126,19 @@ def streaming_kmeans_job(spark: SparkSession, root: str, k: int = 3, half_life:
         # Shards of a batch may land apart: begin again at the earliest batch that received points.
         points = points.where(F.col("batch") >= F.lit(first)).drop("batch_id")
         before, state = _state_before(spark, f"{out}/centres", first)
-        for number in sorted(row["batch"] for row in points.select("batch").distinct().collect()):
+        snapshots = []
+        numbers = sorted(row["batch"] for row in points.select("batch").distinct().collect())
+        for number in numbers:
             own = points.where(F.col("batch") == number)
             if state is None:
                 state = [(i, c, 0.0) for i, c in enumerate(initial_centres(own, k, seed))]
             state = update_centres(own, state, decay ** (number - before if before is not None else 1))
             before = number
-            snapshot = spark.createDataFrame(state, "cluster int, centre array<double>, weight double")
-            snapshot.coalesce(1).write.mode("overwrite").parquet(f"{out}/centres/batch={number}")
+            snapshots += [(number, *centre) for centre in state]
+            if number == numbers[-1] or len(snapshots) >= SNAPSHOT_ROWS:
+                (spark.createDataFrame(snapshots, CENTRES_SCHEMA).coalesce(1).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out}/centres"))
+                snapshots = []
         centres = _stored_centres(spark, f"{out}/centres").where(F.col("batch") >= F.lit(first)).groupBy("batch").agg(
             F.collect_list(F.struct("cluster", "centre")).alias("centres"))
         nearest = F.array_min(F.transform("centres", lambda c: F.struct(

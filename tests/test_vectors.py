@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -267,3 +268,9 @@ def test_image_pipeline(spark, sf001):
     faces = images.face_classification(spark, sf001).collect()
     train_people = {r.label_name for r in faces if r.split == "train"}
     assert all(r.label_name in train_people for r in faces if r.split == "test")
+
+
+def test_centres_of_many_batches_are_written_at_once(spark, sf001):
+    files = list(Path(points.streaming_kmeans_job(spark, sf001), "centres").glob("batch=*/part-*.parquet"))
+    writes = {file.name.split("-", 2)[2].split(".")[0] for file in files}
+    assert len({file.parent for file in files}) > 1 and len(writes) == 1
