@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from kestrel.plans import articles, images, ratings, reviews
 from kestrel.streaming import posts as post_streams
@@ -62,3 +63,25 @@ def test_descriptors_and_vocabulary(spark, sf001):
     assert np.all(np.isclose(lengths, 1) | (lengths == 0))
     words = images.visual_vocabulary(spark, sf001).collect()
     assert sorted(row.word for row in words) == list(range(400)) and all(len(row.centre) == 32 for row in words)
+
+
+def _tasks_of_two_groups(spark, root, job):
+    """How many tasks hold rows of ``job`` over made-up messages of two groups, without broadcasts of Spark's own choice."""
+    words = {"rec.kites": "wind string tail", "sci.lenses": "glass focus prism"}
+    rows = [(f"{split}/{group}/{n}", f"{text} {text.split()[n % 3]}") for split in ("train", "test") for group, text in words.items() for n in range(60)]
+    for name, table in (("articles", spark.createDataFrame(rows, "path string, text string")),
+                        ("stopwords", spark.createDataFrame([("the",)], "word string")),
+                        ("lemmas", spark.createDataFrame([("tails", "tail")], "form string, lemma string"))):
+        table.write.parquet(f"{root}/{name}.parquet")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        return job(spark, str(root)).select(F.spark_partition_id()).distinct().count()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def test_messages_of_a_group_are_not_gathered_in_one_task(spark, tmp_path):
+    assert _tasks_of_two_groups(spark, tmp_path, lambda *where: articles._tree_data(*where)[0]) > 2
