@@ -85,3 +85,7 @@ def _tasks_of_two_groups(spark, root, job):
 
 def test_messages_of_a_group_are_not_gathered_in_one_task(spark, tmp_path):
     assert _tasks_of_two_groups(spark, tmp_path, lambda *where: articles._tree_data(*where)[0]) > 2
+
+
+def test_predictions_of_a_group_are_not_gathered_in_one_task(spark, tmp_path):
+    assert _tasks_of_two_groups(spark, tmp_path, articles.random_forest_topics) > 2
