@@ -7,8 +7,6 @@ delivery (earliest ``received_at``).
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +14,9 @@ from kestrel.functions.hashing import hashed_slot
 from kestrel.functions.text import counted, sentences, space_split, space_tokens
 from kestrel.functions.vectors import dot, norm
 from kestrel.operators import hashtags as tags_ops
+from kestrel.operators.persist import materialize
 from kestrel.operators.text import NUM_SLOTS
+from kestrel.operators.word_vectors import learn_word_vectors
 from kestrel.plans.sentiment import CLASSES, classify_sentences, sentiment_model
 from kestrel.session import cut_lineage, job_dir, path_exists
 from kestrel.tables import read_table, table_path
@@ -80,24 +80,10 @@ def _word_corpus(spark: SparkSession, root: str) -> DataFrame:
     return docs.select(F.filter(space_split("text"), lambda t: t != "").alias("words"))
 
 
-def fit_or_load_word_vectors(spark: SparkSession, root: str, min_count: int = 5,
-                             size: int = 100, seed: int = 11) -> Word2VecModel:
+def word_vectors(spark: SparkSession, root: str, min_count: int = 5, size: int = 100, seed: int = 11) -> DataFrame:
+    """A 100-dimensional vector for every word seen at least five times, learned once and saved."""
     folder = job_dir(spark, "word_vectors", table_path(root, "posts"), min_count, size, seed)
-    if path_exists(spark, f"{folder}/model/metadata/_SUCCESS"):
-        return Word2VecModel.load(f"{folder}/model")
-    w2v = Word2Vec(vectorSize=size, minCount=min_count, inputCol="words", seed=seed,
-                   numPartitions=spark.sparkContext.defaultParallelism, maxIter=1, maxSentenceLength=1000)
-    model = w2v.fit(_word_corpus(spark, root))
-    model.write().overwrite().save(f"{folder}/model")
-    model.getVectors().select("word", vector_to_array("vector").alias("vector")).write.mode(
-        "overwrite").parquet(f"{folder}/vectors")
-    return Word2VecModel.load(f"{folder}/model")
-
-
-def word_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """A 100-dimensional vector for every word seen at least five times."""
-    model = fit_or_load_word_vectors(spark, root)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    return materialize(spark, f"{folder}/vectors", lambda: learn_word_vectors(_word_corpus(spark, root), min_count, size, seed))
 
 
 def word_synonyms(spark: SparkSession, root: str, word: str | None = None, k: int = 40) -> DataFrame:
